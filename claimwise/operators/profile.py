@@ -134,11 +134,16 @@ def numeric_summary(df: DataFrame, table_name: str, columns: list[str]) -> DataF
 
 
 def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.02) -> DataFrame:
-    """(column, approx_distinct) from HyperLogLog++ sketches, one pass over all columns."""
-    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
-    entries = [F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("bigint").alias("approx_distinct"))
-               for i, c in enumerate(columns)]
-    return _long(wide, entries)
+    """(column, approx_distinct) from one HyperLogLog++ sketch per column.
+
+    The columns are stacked into (column, value) pairs and sketched per
+    column with partial aggregation, which keeps each aggregation buffer one
+    sketch wide instead of one sketch per column.
+    """
+    pairs = [x for c in columns for x in (F.lit(c), F.col(c).cast("string"))]
+    stacked = df.select(F.explode(F.create_map(*pairs)).alias("column", "value"))
+    return (stacked.groupBy("column")
+            .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct")))
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probabilities: list[float],

@@ -2,8 +2,8 @@
 
 The writer and the reader share one set of options chosen for exact round
 trips: white space around values is kept, quotes are escaped by doubling
-(RFC 4180), an empty string is written quoted while a null is written as an
-empty field, and NaN is written as ``NaN``.
+(RFC 4180), an empty string is written quoted (Spark's default) while a null
+is written as an empty field, and NaN is written as ``NaN``.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ ROUND_TRIP_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Nulls are written as empty unquoted fields. When reading, the null marker is
+# a NUL character, which text never holds alone, so an unquoted empty field
+# still reads as null while a quoted empty field reads as an empty string.
+WRITE_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": ""}
+READ_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
@@ -35,12 +38,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     one file.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).options(**ROUND_TRIP_OPTIONS).csv(path)
+    out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read headed CSV with the round-trip options; infer types only when no schema is given."""
-    reader = spark.read.options(**ROUND_TRIP_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
