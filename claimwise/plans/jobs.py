@@ -69,17 +69,37 @@ class RunResult:
     predictions: DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core, so that small inputs still fit in parallel."""
+ROWS_PER_PARTITION = 10_000
+
+
+def spread(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Size the partitions of a model input by its row count, at most one per core.
+
+    Small inputs get few partitions so that each fit runs few tasks and
+    several fits can share the cores; large inputs keep one partition per
+    core. Shrinking never shuffles (coalesce); only an input with fewer
+    partitions than it needs is redistributed.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    target = max(1, min(cores, -(-rows // rows_per_partition)))
+    current = df.rdd.getNumPartitions()
+    if current > target:
+        return df.coalesce(target)
+    if current < target:
+        return df.repartition(target)
+    return df
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Concurrent fits during tuning: one per core, at most eight."""
+    return max(1, min(8, spark.sparkContext.defaultParallelism))
 
 
 def encoded_labeled(prepared: PreparedClaims) -> DataFrame:
     """Complete labeled rows with their feature vector, written once to the checkpoint folder."""
     spec = prepared.spec
     encoded = prepared.encode(prepared.labeled).select(spec.id_col, "label", "split", "fold", "features")
-    return materialize(spread(encoded))
+    return materialize(spread(encoded, prepared.labeled.count()))
 
 
 def chain(prepared: PreparedClaims, regressor) -> PipelineModel:
@@ -121,7 +141,7 @@ def report_rows(preset: mdl.Preset, tuning: TuningResult, counts: dict[str, int]
 
 def run_workflow(spark: SparkSession, labeled_raw: DataFrame, scoring_raw: DataFrame, preset_name: str,
                  output_dir: str, *, spec: FeatureSpec = FeatureSpec(), seed: int = prep.SPLIT_SEED,
-                 num_folds: int = prep.NUM_FOLDS, parallelism: int = 4, single_file: bool = False,
+                 num_folds: int = prep.NUM_FOLDS, parallelism: int | None = None, single_file: bool = False,
                  handle_invalid: str = "error") -> RunResult:
     """Clean, split, encode, tune by k-fold CV, report, save, reload and score open claims."""
     preset = mdl.preset(preset_name)
@@ -133,7 +153,7 @@ def run_workflow(spark: SparkSession, labeled_raw: DataFrame, scoring_raw: DataF
 
     encoded = encoded_labeled(prepared)
     training = encoded.filter(F.col("split") == prep.TRAINING)
-    tuning = grid_search(preset, training, num_folds, parallelism)
+    tuning = grid_search(preset, training, num_folds, parallelism or default_parallelism(spark))
     model = chain(prepared, tuning.best_model)
 
     scored = tuning.best_model.transform(encoded).select(spec.id_col, "split", "label", "prediction")
