@@ -92,9 +92,6 @@ def build_encoder(vocab: DataFrame, columns: list[str], spec: FeatureSpec = Feat
     unseen values to one extra code per column; the default raises.
     """
     labels = labels_by_column(vocab, columns)
-    empty = [c for c, ls in zip(columns, labels) if not ls]
-    if empty:
-        raise CardinalityError(f"no values to encode in: {', '.join(empty)}")
     return StringIndexerModel.from_arrays_of_labels(
         labels, inputCols=columns, outputCols=[spec.feature_name(c) for c in columns],
         handleInvalid=handle_invalid)
