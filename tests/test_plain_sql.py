@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from claimwise.plans import queries as q
-from claimwise.plans import reference_sql as R
+from claimwise.plans import plain_sql as R
 
 PAIRS = {
     "drop_incomplete": R.DROP_INCOMPLETE_SQL,
