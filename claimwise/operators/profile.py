@@ -160,3 +160,24 @@ def approx_quantiles(df: DataFrame, columns: list[str], probabilities: list[floa
                         F.col(f"_q{i}").getItem(j).alias("value"))
                for i, c in enumerate(columns) for j, p in enumerate(probabilities)]
     return _long(wide, entries)
+
+
+def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_a, column_b, correlation): Pearson correlation of every pair, one pass."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    wide = df.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_r{k}")
+                    for k, (a, b) in enumerate(pairs)])
+    entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"_r{k}").alias("correlation"))
+               for k, (a, b) in enumerate(pairs)]
+    return _long(wide, entries)
+
+
+def label_by_category(labeled: DataFrame, columns: list[str], label: str = "label") -> DataFrame:
+    """(column, value, rows, mean_label, stddev_label) for every value of the given columns."""
+    pairs = [x for c in columns for x in (F.lit(c), F.col(c).cast("string"))]
+    stacked = labeled.select(F.col(label).cast("double").alias("_y"),
+                             F.explode(F.create_map(*pairs)).alias("column", "value"))
+    return (stacked.filter(F.col("value").isNotNull())
+            .groupBy("column", "value")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("_y").alias("mean_label"),
+                 F.stddev_samp("_y").alias("stddev_label")))

@@ -175,3 +175,21 @@ SELECT r.file_name, o.file_name AS original, r.lines
 FROM ranked r JOIN ranked o ON o.lines = r.lines AND o.content = r.content AND o.k = 1
 WHERE r.k > 1
 """
+
+
+def _correlations() -> str:
+    cols = [*CONT_COLUMNS, "loss"]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, corr({a}, {b}) AS correlation "
+        f"FROM claims_train WHERE {TRAIN_COMPLETE}" for a, b in pairs)
+
+
+FEATURE_CORRELATION_SQL = _correlations()
+
+CATEGORY_LOSS_PROFILE_SQL = f"""
+SELECT {COLUMN}, value, count(*) AS rows, avg(y) AS mean_loss, stddev_samp(y) AS stddev_loss
+FROM (SELECT y, {COLUMN}, value FROM (UNPIVOT (SELECT CAST(loss AS DOUBLE) AS y, {", ".join(RETAINED_CATS)}
+      FROM claims_train WHERE {TRAIN_COMPLETE}) ON {", ".join(RETAINED_CATS)} INTO NAME {COLUMN} VALUE value))
+GROUP BY {COLUMN}, value
+"""

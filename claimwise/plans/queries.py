@@ -187,6 +187,22 @@ def approx_loss_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return q.select("probability", "value")
 
 
+def feature_correlation(spark: SparkSession, d: str) -> DataFrame:
+    """Pearson correlation of every pair of continuous attributes and the loss, complete labeled claims.
+
+    Near-duplicate attributes (correlation close to 1) make linear
+    coefficients unstable; attributes correlated with the loss carry signal.
+    """
+    return pf.pairwise_correlation(prep.drop_incomplete(_train(spark, d)), [*CONT_COLUMNS, SPEC.target])
+
+
+def category_loss_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Rows, mean and sample stddev of the loss per value of each retained categorical column."""
+    labeled = prep.clean_labeled(_train(spark, d), SPEC)
+    return pf.label_by_category(labeled, SPEC.categorical_columns(labeled.columns)).select(
+        "column", "value", "rows", F.col("mean_label").alias("mean_loss"), F.col("stddev_label").alias("stddev_loss"))
+
+
 # Cleaning, split and features ---------------------------------------------
 
 def drop_incomplete(spark: SparkSession, d: str) -> DataFrame:

@@ -30,6 +30,8 @@ PAIRS = {
     "feature_summary": R.FEATURE_SUMMARY_SQL,
     "file_lateness": R.FILE_LATENESS_SQL,
     "resent_file_report": R.RESENT_FILE_REPORT_SQL,
+    "feature_correlation": R.FEATURE_CORRELATION_SQL,
+    "category_loss_profile": R.CATEGORY_LOSS_PROFILE_SQL,
 }
 
 
