@@ -34,3 +34,21 @@ def test_single_file_option_writes_one_part_with_one_header(spark, scratch):
     with open(parts[0], encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "id,cat1,cont1" and len(lines) == 101
+
+
+def test_claims_table_round_trip(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from claimwise.plans import queries
+    from claimwise.sources.tables import CAT_COLUMNS, CONT_COLUMNS, read_table
+
+    def bag(df):
+        out = []
+        for r in df.collect():
+            conts = tuple("nan" if (v is not None and v != v) else v for v in r.conts)
+            out.append((r.id, tuple(r.cats), conts))
+        return sorted(out, key=repr)
+
+    source = read_table(spark, tiny, "claims_score").select(
+        "id", F.array(*CAT_COLUMNS).alias("cats"), F.array(*CONT_COLUMNS).alias("conts"))
+    assert bag(queries.csv_sink(spark, tiny)) == bag(source)
