@@ -1,8 +1,9 @@
 """Regressor presets: the estimator, its fixed settings and its tuning grid.
 
 Every preset fixes a seed, so a rerun on the same data grows the same trees.
-Tree presets cache node ids and use a larger histogram budget so that deep
-trees need fewer passes over the data.
+Tree presets use a larger histogram budget so that deep trees need fewer
+passes over the data; the depth-20 forest also caches each row's node ids
+(measured faster for it, slower for the depth-10 boosted trees).
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ class Preset:
     def estimator(self, **overrides: Any):
         params = {**self.fixed, **overrides}
         cls = {LINEAR: LinearRegression, GBT: GBTRegressor, RANDOM_FOREST: RandomForestRegressor}[self.name]
-        extra = {} if not self.tree else {"cacheNodeIds": True, "maxMemoryInMB": TREE_MEMORY_MB}
+        extra = {} if not self.tree else {"cacheNodeIds": self.name == RANDOM_FOREST, "maxMemoryInMB": TREE_MEMORY_MB}
         return cls(featuresCol="features", labelCol="label", predictionCol="prediction", **extra, **params)
 
     def candidates(self) -> list[dict[str, Any]]:
