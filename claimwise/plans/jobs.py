@@ -69,7 +69,10 @@ class RunResult:
     predictions: DataFrame
 
 
+# Rows per partition of the encoded model input: larger while tuning, where
+# several fits share the cores, smaller for a single fit that has them all.
 ROWS_PER_PARTITION = 10_000
+ROWS_PER_PARTITION_SINGLE_FIT = 2_000
 
 
 def spread(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
@@ -95,11 +98,11 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, min(8, spark.sparkContext.defaultParallelism))
 
 
-def encoded_labeled(prepared: PreparedClaims) -> DataFrame:
+def encoded_labeled(prepared: PreparedClaims, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Complete labeled rows with their feature vector, written once to the checkpoint folder."""
     spec = prepared.spec
     encoded = prepared.encode(prepared.labeled).select(spec.id_col, "label", "split", "fold", "features")
-    return materialize(spread(encoded, prepared.labeled.count()))
+    return materialize(spread(encoded, prepared.labeled.count(), rows_per_partition))
 
 
 def chain(prepared: PreparedClaims, regressor) -> PipelineModel:

@@ -362,7 +362,7 @@ def _fit_all_labeled(spark: SparkSession, d: str, preset_name: str):
     preset = mdl.single_fit(preset_name)
     if preset.tree:
         voc.check_cardinality(p.vocabulary, preset.min_max_bins())
-    encoded = jobs.encoded_labeled(p)
+    encoded = jobs.encoded_labeled(p, jobs.ROWS_PER_PARTITION_SINGLE_FIT)
     return p, encoded, preset.estimator().fit(encoded)
 
 
