@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwise.operators import prepare as prep
 from claimwise.operators import vocabulary as voc
-from claimwise.session import cache
+from claimwise.session import at_least_cores, cache
 from claimwise.spec import FeatureSpec
 
 
@@ -87,6 +87,7 @@ def prepare_claims(labeled_raw: DataFrame, scoring_raw: DataFrame, spec: Feature
     """
     prep.check_model_input(labeled_raw, True, spec)
     prep.check_model_input(scoring_raw, False, spec)
+    labeled_raw, scoring_raw = at_least_cores(labeled_raw), at_least_cores(scoring_raw)
     labeled = prep.clean_labeled(labeled_raw, spec)
     labeled = prep.with_fold(prep.with_split(labeled, seed, train_share, spec), seed, num_folds, spec)
     scoring = prep.clean_scoring(scoring_raw)

@@ -14,6 +14,7 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwise.session import at_least_cores
 from claimwise.spec import FeatureSpec
 
 # Largest vocabulary collected to build an encoder; larger columns are id-like.
@@ -36,9 +37,11 @@ def category_counts(labeled: DataFrame, scoring: DataFrame | None, columns: list
     Both tables are stacked with a source flag and counted in a single
     aggregation; repeats count, nulls are not values.
     """
-    parts = [stacked_values(labeled, columns).withColumn("_train", F.lit(1)).withColumn("_score", F.lit(0))]
+    parts = [stacked_values(at_least_cores(labeled), columns).withColumn("_train", F.lit(1))
+             .withColumn("_score", F.lit(0))]
     if scoring is not None:
-        parts.append(stacked_values(scoring, columns).withColumn("_train", F.lit(0)).withColumn("_score", F.lit(1)))
+        parts.append(stacked_values(at_least_cores(scoring), columns).withColumn("_train", F.lit(0))
+                     .withColumn("_score", F.lit(1)))
     stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return (stacked.filter(F.col("value").isNotNull())
             .groupBy("column", "value")

@@ -79,18 +79,18 @@ def spread(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITIO
     """Size the partitions of a model input by its row count, at most one per core.
 
     Small inputs get few partitions so that each fit runs few tasks and
-    several fits can share the cores; large inputs keep one partition per
-    core. Shrinking never shuffles (coalesce); only an input with fewer
-    partitions than it needs is redistributed.
+    several fits can share the cores; large inputs get one partition per
+    core by merging partitions without a shuffle (coalesce).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     target = max(1, min(cores, -(-rows // rows_per_partition)))
     current = df.rdd.getNumPartitions()
-    if current > target:
-        return df.coalesce(target)
-    if current < target:
+    if current == target:
+        return df
+    if target < cores or current < target:
+        # Few rows: a small shuffle keeps the work before it on all cores.
         return df.repartition(target)
-    return df
+    return df.coalesce(target)
 
 
 def default_parallelism(spark: SparkSession) -> int:
