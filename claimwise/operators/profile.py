@@ -7,10 +7,12 @@ partial aggregation; only the finished, small profile is reshaped into rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwise.functions.columns import any_missing, is_floating, missing
+from claimwise.functions.columns import is_floating, missing
 from claimwise.spec import FeatureSpec
 
 
@@ -20,36 +22,49 @@ def _long(wide: DataFrame, entries: list[Column]) -> DataFrame:
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column, rows, nulls, nans) for every column."""
+    """(table_name, column, rows, nulls, nans) for every column, in one pass.
+
+    Nulls are the row count minus ``count(column)``, the cheapest aggregate
+    Spark has; NaN is counted only for floating-point columns.
+    """
+    floating = [c for c in df.columns if is_floating(df, c)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append((F.count_if(F.isnan(F.col(c))) if is_floating(df, c) else F.lit(0).cast("bigint")).alias(f"_x{i}"))
+    aggs += [F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(df.columns)]
+    aggs += [F.count_if(F.isnan(F.col(c))).alias(f"_x{i}") for i, c in enumerate(df.columns) if c in floating]
     wide = df.agg(*aggs)
     entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column"),
-                        F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"), F.col(f"_x{i}").alias("nans"))
+                        F.col("_rows").alias("rows"), (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
+                        (F.col(f"_x{i}") if c in floating else F.lit(0).cast("bigint")).alias("nans"))
                for i, c in enumerate(df.columns)]
     return _long(wide, entries)
 
 
+def _missing_count(df: DataFrame, names: list[str]) -> Column:
+    """Number of null or NaN cells among the listed columns of a row."""
+    if not names:
+        return F.lit(0)
+    return reduce(lambda a, b: a + b, (missing(df, n).cast("int") for n in names))
+
+
 def incomplete_report(df: DataFrame, table_name: str, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
-    """(table_name, rows, incomplete_rows, excluded_only, label_only) in one pass."""
+    """(table_name, rows, incomplete_rows, excluded_only, label_only) in one pass.
+
+    Each row's missing cells are counted once per group of columns
+    (excluded, target, the rest) and the three counts classify the row.
+    """
     cols = df.columns
     excluded = [c for c in cols if spec.is_excluded(c)]
-    others = [c for c in cols if c not in excluded]
-    incomplete = any_missing(df, cols)
-    excluded_only = any_missing(df, excluded) & ~any_missing(df, others)
-    if spec.target in cols:
-        rest = [c for c in cols if c != spec.target]
-        label_only = missing(df, spec.target) & ~any_missing(df, rest)
-    else:
-        label_only = F.lit(False)
-    return df.agg(
+    target = [c for c in cols if c == spec.target]
+    others = [c for c in cols if c not in excluded and c not in target]
+    counted = df.select(_missing_count(df, excluded).alias("_e"), _missing_count(df, target).alias("_t"),
+                        _missing_count(df, others).alias("_o"))
+    e, t, o = F.col("_e"), F.col("_t"), F.col("_o")
+    return counted.agg(
         F.lit(table_name).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(incomplete).alias("incomplete_rows"),
-        F.count_if(excluded_only).alias("excluded_only"),
-        F.count_if(label_only).alias("label_only"),
+        F.count_if((e + t + o) > 0).alias("incomplete_rows"),
+        F.count_if((e > 0) & (t + o == 0)).alias("excluded_only"),
+        F.count_if((t > 0) & (e + o == 0)).alias("label_only"),
     )
 
 
