@@ -11,7 +11,7 @@ driver to build the ``StringIndexerModel`` that encodes rows.
 from __future__ import annotations
 
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwise.session import at_least_cores
@@ -86,18 +86,38 @@ def labels_by_column(vocab: DataFrame, columns: list[str], max_codes: int = MAX_
     return [by_col.get(c, []) for c in columns]
 
 
+def _label_matrix(spark: SparkSession, labels: list[list[str]]):
+    """A JVM String[][] whose rows keep their own lengths.
+
+    PySpark's list conversion pads nested lists to one length with nulls,
+    which would give every column the largest column's code count.
+    """
+    gateway = spark.sparkContext._gateway
+    jstring = gateway.jvm.java.lang.String
+    matrix = gateway.new_array(jstring, len(labels), 0)
+    for i, values in enumerate(labels):
+        row = gateway.new_array(jstring, len(values))
+        for j, value in enumerate(values):
+            row[j] = value
+        matrix[i] = row
+    return matrix
+
+
 def build_encoder(vocab: DataFrame, columns: list[str], spec: FeatureSpec = FeatureSpec(),
                   handle_invalid: str = "error") -> StringIndexerModel:
     """A multi-column StringIndexerModel carrying the vocabulary's codes.
 
-    Codes stay categorical through the column metadata the model writes, so
-    tree learners split them as categories. ``handle_invalid='keep'`` maps
-    unseen values to one extra code per column; the default raises.
+    Each column keeps exactly its own labels, so its code count (and the
+    extra code of ``handle_invalid='keep'``) is its vocabulary size; codes
+    stay categorical through the column metadata the model writes, so tree
+    learners split them as categories. The default ``'error'`` raises on a
+    value outside the vocabulary.
     """
     labels = labels_by_column(vocab, columns)
-    return StringIndexerModel.from_arrays_of_labels(
-        labels, inputCols=columns, outputCols=[spec.feature_name(c) for c in columns],
-        handleInvalid=handle_invalid)
+    model = StringIndexerModel._create_from_java_class(
+        "org.apache.spark.ml.feature.StringIndexerModel", _label_matrix(vocab.sparkSession, labels))
+    return (model.setInputCols(columns).setOutputCols([spec.feature_name(c) for c in columns])
+            .setHandleInvalid(handle_invalid))
 
 
 def as_text(df: DataFrame, columns: list[str]) -> DataFrame:

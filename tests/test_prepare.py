@@ -99,3 +99,18 @@ def test_cardinality_limit_names_the_column(spark):
     with pytest.raises(voc.CardinalityError, match="cat4"):
         voc.check_cardinality(vocab, 22)
     voc.check_cardinality(vocab, 30)
+
+
+def test_each_column_keeps_its_own_code_count(spark):
+    train = spark.createDataFrame(
+        [(1, "A", "P", 1.0), (2, "B", "Q", 2.0), (3, "A", "R", 3.0), (4, "A", "S", 4.0)],
+        "id long, cat1 string, cat2 string, loss double")
+    score = spark.createDataFrame([(5, "Z", "Z"), (6, "B", "S")], "id long, cat1 string, cat2 string")
+    p = prepare_claims(train, score, vocabulary_from="labeled", handle_invalid="keep")
+    assert [len(x) for x in p.encoder.labelsArray] == [2, 4]
+    codes = {r.id: (r.idx_cat1, r.idx_cat2) for r in p.encoder.transform(p.scoring).collect()}
+    # Unseen values take the column's own vocabulary size: 2 for cat1, 4 for cat2.
+    assert codes == {5: (2.0, 4.0), 6: (1.0, 3.0)}
+    attrs = p.encode(p.labeled).schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+    # The extra code for unseen values is one more category of each column.
+    assert [len(a["vals"]) for a in attrs] == [3, 5]
