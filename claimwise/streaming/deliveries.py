@@ -92,14 +92,22 @@ def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _snapshot_batch(output_dir: str, partial: Callable[[DataFrame], DataFrame], keys: list[str],
                     measures: list[str], schema: str) -> Callable[[DataFrame, int], None]:
+    def previous_totals(spark: SparkSession, batch_id: int) -> DataFrame | None:
+        # Batch ids follow each other, so the newest earlier snapshot is
+        # normally the one just before; the folder is listed only otherwise.
+        try:
+            return spark.read.parquet(f"{output_dir}/totals/{BATCH}={batch_id - 1}")
+        except AnalysisException:
+            pass
+        snapshots = _read_batches(spark, f"{output_dir}/totals", schema)
+        last = snapshots.filter(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
+        return None if last is None else snapshots.filter(F.col(BATCH) == last).drop(BATCH)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = partial(batch)
-        previous = _read_batches(spark, f"{output_dir}/totals", schema)
-        last = previous.filter(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-        combined = fresh
-        if last is not None:
-            combined = previous.filter(F.col(BATCH) == last).drop(BATCH).unionByName(fresh)
+        previous = previous_totals(spark, batch_id) if batch_id > 0 else None
+        combined = fresh if previous is None else previous.select(*fresh.columns).unionByName(fresh)
         totals = combined.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
         _write_batch(totals, f"{output_dir}/totals", batch_id)
     return run
