@@ -64,14 +64,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def cache(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
-
-def at_least_cores(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than cores before heavy per-row work.
-
-    A small table often arrives as one or two partitions (one file, one row
-    group); stacking 111 columns or encoding it would then run on one core.
-    An input that already has a partition per core is returned unchanged, so
-    large tables are never shuffled by this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
