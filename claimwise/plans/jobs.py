@@ -49,8 +49,7 @@ class RunPaths:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("model", "report", "fold_scores", "candidates", "vocabulary", "importances",
-                    "predictions", "prepared", "quarantine", "labeled_table", "comparison"):
+        if name in ("model", "report", "fold_scores", "candidates", "vocabulary", "importances", "predictions"):
             return f"{self.root}/{name}"
         raise AttributeError(name)
 

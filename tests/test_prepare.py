@@ -114,3 +114,11 @@ def test_each_column_keeps_its_own_code_count(spark):
     attrs = p.encode(p.labeled).schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
     # The extra code for unseen values is one more category of each column.
     assert [len(a["vals"]) for a in attrs] == [3, 5]
+
+
+def test_sampling_split_is_disjoint_and_complete(spark):
+    df = spark.range(0, 2000)
+    training, validation = prep.random_split(df)
+    a = {r.id for r in training.collect()}
+    b = {r.id for r in validation.collect()}
+    assert not a & b and len(a | b) == 2000
