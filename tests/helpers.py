@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Made-up claims for the tests, small enough to check by hand.
 LABELED_CSV = """id,cat1,cat2,cat109,num1,loss
 1,A,X,P,0.10,100.0
 2,B,X,Q,0.20,200.0

@@ -10,6 +10,7 @@ SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("cat1",
 
 
 def test_round_trip_keeps_every_value(spark, scratch):
+    # Made-up values covering spaces, quotes, commas, NaN, nulls and non-ASCII text.
     rows = [(1, " lead", 0.1), (2, "trail ", float("nan")), (3, 'say "hi", ok', None), (4, None, 1e-300),
             (5, "", 123456.789012), (6, "Überprüfung, daño", -0.0), (6, "Überprüfung, daño", -0.0)]
     df = spark.createDataFrame(rows, SCHEMA)
