@@ -1,4 +1,4 @@
-"""Reports over delivered export files: inventory, lateness, resends and column types.
+"""Reports over delivered export files: inventory, lateness, resends, column types and id overlap.
 
 All of them aggregate the line table per file; per-file results are small
 (one row per file) while the line table is the large input, so each report
@@ -111,3 +111,20 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     return (header.join(widest, ["file_name", "_pos"], "left")
             .select("file_name", (F.col("_pos") + 1).cast("int").alias("position"), "column_name",
                     F.coalesce(F.get(names, F.col("_rank")), F.lit("string")).alias("inferred_type")))
+
+
+def id_overlap(rows: DataFrame, labeled_ids: DataFrame, scoring_ids: DataFrame) -> DataFrame:
+    """(file_name, kind, accepted_lines, ids_in_train, ids_in_score) per file with accepted lines.
+
+    Delivered claims should be new; a delivered id already in a claims table
+    would be counted twice when deliveries are added to the labeled table.
+    The id tables are reduced to distinct ids before the joins, so a
+    repeated id never multiplies a line.
+    """
+    train = labeled_ids.select("id").distinct().withColumn("_in_train", F.lit(True))
+    score = scoring_ids.select("id").distinct().withColumn("_in_score", F.lit(True))
+    joined = rows.select("file_name", "kind", "id").join(train, "id", "left").join(score, "id", "left")
+    return (joined.groupBy("file_name", "kind")
+            .agg(F.count(F.lit(1)).alias("accepted_lines"),
+                 F.count_if(F.col("_in_train").isNotNull()).alias("ids_in_train"),
+                 F.count_if(F.col("_in_score").isNotNull()).alias("ids_in_score")))

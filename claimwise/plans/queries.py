@@ -109,6 +109,12 @@ def score_delivered_files(spark: SparkSession, d: str) -> DataFrame:
     return scored
 
 
+def delivered_id_overlap(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted lines per delivered file whose claim id already occurs in a claims table."""
+    rows = cf.accepted(cf.parsed_lines(_files(spark, d)))
+    return dl.id_overlap(rows, _train(spark, d), _score(spark, d))
+
+
 def retrain_with_deliveries(spark: SparkSession, d: str) -> DataFrame:
     """Add accepted labeled file lines to the labeled table, retrain the linear preset and rescore."""
     out = _out(spark, d, "retrain")

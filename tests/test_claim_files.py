@@ -130,3 +130,15 @@ def test_claims_table_layout(spark):
     rows = cf.accepted(cf.parsed_lines(make_lines(spark)))
     table = cf.as_claims_table(rows.filter(F.col("kind") == "labeled"), True)
     assert table.columns == ["id", *CAT_COLUMNS, *CONT_COLUMNS, "loss"]
+
+
+def test_delivered_ids_already_in_claims_tables(spark):
+    rows = cf.accepted(cf.parsed_lines(make_lines(spark)))
+    # Made-up claims tables holding two of the delivered ids (one of them twice).
+    train = spark.createDataFrame([(2,), (2,), (77,)], "id long")
+    score = spark.createDataFrame([(9,)], "id long")
+    got = {r.file_name: (r.kind, r.accepted_lines, r.ids_in_train, r.ids_in_score)
+           for r in dl.id_overlap(rows, train, score).collect()}
+    assert got == {"claims_labeled_20260320_000001.csv": ("labeled", 4, 1, 0),
+                   "claims_open_20260322_000002.csv": ("open", 2, 0, 1),
+                   "claims_open_20260322_000002_resend.csv": ("open", 2, 0, 1)}
