@@ -337,22 +337,27 @@ def _stand_in_scores(spark: SparkSession, d: str) -> DataFrame:
 
 
 def metric_mse(spark: SparkSession, d: str) -> DataFrame:
+    """Mean squared error of the stand-in prediction against the loss over complete labeled claims."""
     return single_metric(_stand_in_scores(spark, d), "mse")
 
 
 def metric_rmse(spark: SparkSession, d: str) -> DataFrame:
+    """Root mean squared error of the stand-in prediction against the loss over complete labeled claims."""
     return single_metric(_stand_in_scores(spark, d), "rmse")
 
 
 def metric_r2(spark: SparkSession, d: str) -> DataFrame:
+    """Coefficient of determination (null for a constant loss) of the stand-in prediction against the loss over complete labeled claims."""
     return single_metric(_stand_in_scores(spark, d), "r2")
 
 
 def metric_mae(spark: SparkSession, d: str) -> DataFrame:
+    """Mean absolute error of the stand-in prediction against the loss over complete labeled claims."""
     return single_metric(_stand_in_scores(spark, d), "mae")
 
 
 def metric_explained_variance(spark: SparkSession, d: str) -> DataFrame:
+    """Explained variance, mean of (p - mean(y))², in squared loss units of the stand-in prediction against the loss over complete labeled claims."""
     return single_metric(_stand_in_scores(spark, d), "explained_variance")
 
 
