@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.metrics import regression_metrics
-from claimwise.operators.vocabulary import stacked_values
 
 
 def split_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
@@ -31,5 +30,3 @@ def error_by_category(scored: DataFrame, columns: list[str], label: str = "label
                  F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"),
                  F.avg("_err").alias("mean_residual")))
 
-
-__all__ = ["split_metrics", "error_by_category", "stacked_values"]
