@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 REMEMBERED = 300_000
+IN_STEP = 20
+NEVER = 1 << 40
 _MASK = (1 << 64) - 1
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -37,6 +39,42 @@ def keyed(value: int) -> int:
     return value ^ (value >> 31)
 
 
+def keyed_array(values: np.ndarray) -> np.ndarray:
+    """``keyed`` for many values at once."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+class PairTable:
+    """Which neighbouring parts merge, as sorted numbers, for cutting many words in step."""
+
+    def __init__(self, pieces: dict[str, int], ranks: dict[str, int]):
+        self.size = max(pieces.values(), default=0) + 1
+        self.of_char = np.arange(self.size, self.size + 0x110000, dtype=np.int64)  # unknown characters stay apart
+        for piece, number in pieces.items():
+            if len(piece) == 1:
+                self.of_char[ord(piece)] = number
+        pairs = {}
+        for piece, rank in ranks.items():
+            for k in range(1, len(piece)):
+                if piece[:k] in pieces and piece[k:] in pieces:
+                    pairs[pieces[piece[:k]] * self.size + pieces[piece[k:]]] = rank
+        keys = np.array(sorted(pairs), dtype=np.int64)
+        self.keys = np.append(keys, np.iinfo(np.int64).max)
+        self.ranks = np.array([*(pairs[key] for key in keys.tolist()), 0], dtype=np.int64)
+        self.by_rank = np.zeros(len(ranks), dtype=np.int64)
+        for piece, rank in ranks.items():
+            self.by_rank[rank] = pieces[piece]
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of two parts; ``NEVER`` where they do not merge."""
+        known = (left >= 0) & (right >= 0) & (left < self.size) & (right < self.size)
+        wanted = np.where(known, left * self.size + right, -1)
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.ranks[at], NEVER)
+
+
 @dataclass
 class DropoutEncoder:
     """Vocabulary and settings of one way to encode; a drop share of 0 gives the plain segmentation."""
@@ -49,6 +87,7 @@ class DropoutEncoder:
     key: int
     variants: int
     known: dict[tuple[str, int], bytes] = field(default_factory=dict)
+    table: PairTable | None = None
 
     @classmethod
     def load(cls, path: str, drop: float, key: int, variants: int) -> DropoutEncoder:
@@ -104,25 +143,88 @@ class DropoutEncoder:
                 ids += [self.byte_first + byte for byte in part.encode()]
         return np.array(ids, dtype="<u4").tobytes()
 
+    def _table(self) -> PairTable:
+        if self.table is None:
+            self.table = PairTable(self.pieces, self.ranks)
+        return self.table
+
+    def cut_in_step(self, words: list[str], variants: np.ndarray) -> list[bytes]:
+        """Ids of many short words, the same as ``cut`` finds: each step applies every word's next merge."""
+        table, width = self._table(), max(map(len, words))
+        codes = np.frombuffer("".join(word.ljust(width, "\0") for word in words).encode("utf-32-le"), dtype=np.uint32)
+        codes = codes.reshape(len(words), width)
+        filled = np.arange(width) < np.array([len(word) for word in words])[:, None]
+        parts = np.full((len(words), width + 1), -1, dtype=np.int64)
+        parts[:, :-1] = np.where(filled, table.of_char[codes], -1)
+        place = np.broadcast_to(np.arange(width + 1), parts.shape).copy()
+        limit = np.uint64(int(self.drop * 2.0 ** 64))
+
+        def ranks(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+            rank = table.rank(parts[row, column], parts[row, column + 1])
+            if self.drop:
+                merge = (variants[row] << 40) + (place[row, column] << 20) + rank
+                lot = keyed_array(np.uint64(self.key) ^ keyed_array(merge.astype(np.uint64)))
+                rank = np.where(lot < limit, NEVER, rank)
+            return rank
+
+        every = np.arange(len(words))
+        rank = ranks(np.repeat(every, width), np.tile(np.arange(width), len(words))).reshape(len(words), width)
+        busy, columns = every, np.arange(width + 1)
+        while len(busy):
+            left = rank[busy].argmin(axis=1)
+            best = rank[busy, left]
+            busy, left, best = busy[best < NEVER], left[best < NEVER], best[best < NEVER]
+            if not len(busy):
+                break
+            parts[busy, left] = table.by_rank[best]
+            shift = np.minimum(columns + (columns > left[:, None]), width)
+            parts[busy] = np.take_along_axis(parts[busy], shift, axis=1)
+            parts[busy, width] = -1
+            place[busy] = np.take_along_axis(place[busy], shift, axis=1)
+            rank[busy] = np.take_along_axis(rank[busy], np.minimum(shift[:, :-1], width - 1), axis=1)
+            rank[busy, width - 1] = NEVER
+            rank[busy, left] = ranks(busy, left)
+            inner = left > 0
+            rank[busy[inner], left[inner] - 1] = ranks(busy[inner], left[inner] - 1)
+        counts = (parts >= 0).sum(axis=1)
+        flat = parts[parts >= 0]
+        ends = np.cumsum(counts)
+        known = parts.max(axis=1) < table.size
+        raw = flat.astype("<u4").tobytes()
+        return [raw[4 * (end - count):4 * end] if plain else self._ids(word, int(variant))
+                for end, count, plain, word, variant in zip(ends.tolist(), counts.tolist(), known.tolist(), words, variants)]
+
+    def _learn(self, pairs: set[tuple[str, int]]) -> None:
+        short = [pair for pair in pairs if len(pair[0]) <= IN_STEP]
+        if short:
+            words, variants = [word for word, _ in short], np.array([variant for _, variant in short], dtype=np.int64)
+            self.known.update(zip(short, self.cut_in_step(words, variants)))
+        self.known.update((pair, self._ids(*pair)) for pair in pairs if len(pair[0]) > IN_STEP)
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """``encode`` for many texts: words not met before are cut together."""
+        done = []
+        for begin in range(0, len(texts), 200):
+            dealt = [self._deal(text) for text in texts[begin:begin + 200]]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self._learn({pair for pairs in dealt for pair in pairs if pair not in self.known})
+            done += [b"".join(map(self.known.__getitem__, pairs)) for pairs in dealt]
+        return done
+
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as little-endian 32-bit values; none for a null or empty text."""
+        return self.encode_all([text])[0]
+
+    def _deal(self, text: str | None) -> list[tuple[str, int]]:
+        """The text's words, each with its way of being cut."""
         if not text:
-            return b""
+            return []
         words = _WORD.findall(SPACE + text.replace(" ", SPACE))
         start = keyed(self.key ^ zlib.crc32(text.encode()))
         dealt = ((np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(start))
                  >> np.uint64(40)) % np.uint64(self.variants if self.drop else 1)
-        pairs = list(zip(words, dealt.tolist()))
-        try:
-            return b"".join(map(self.known.__getitem__, pairs))
-        except KeyError:
-            pass
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for pair in pairs:
-            if pair not in self.known:
-                self.known[pair] = self._ids(*pair)
-        return b"".join(map(self.known.__getitem__, pairs))
+        return list(zip(words, dealt.tolist()))
 
     def decode(self, ids: bytes) -> str:
         """The text that the ids stand for."""
@@ -144,7 +246,7 @@ def dropout_encoder(path: str, drop: float, key: int, variants: int) -> DropoutE
     return DropoutEncoder.load(path, drop, key, variants)
 
 
-def encode_pieces(documents: DataFrame, model: str, drop: float = 0.1, key: int = 1, variants: int = 4) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: str, drop: float = 0.1, key: int = 1, variants: int = 3) -> DataFrame:
     """``doc_id, n_tokens, ids_crc32, ids, lossless`` of every row; ``lossless`` tells whether decoding gives the text.
 
     A text that itself holds the vocabulary's space mark decodes with a space there.
@@ -153,7 +255,7 @@ def encode_pieces(documents: DataFrame, model: str, drop: float = 0.1, key: int
         encoder = dropout_encoder(model, drop, key, variants)
         for batch in batches:
             texts = [text.as_py() or "" for text in batch.column("text")]
-            ids = [encoder.encode(text) for text in texts]
+            ids = encoder.encode_all(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(one) // 4 for one in ids], pa.int64()),
                  pa.array([zlib.crc32(one) for one in ids], pa.int64()),
