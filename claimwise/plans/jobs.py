@@ -239,7 +239,9 @@ def batch_score(spark: SparkSession, model_path: str, scoring_raw: DataFrame, ou
     if keep_unknown:
         model = with_unknown_codes(model)
     else:
-        bad = unknown_values(model, complete).orderBy("column", "value").limit(20).collect()
+        # One example per column: no more rows than the model has categorical columns.
+        bad = (unknown_values(model, complete).groupBy("column").agg(F.min("value").alias("value"))
+               .orderBy("column").collect())
         if bad:
             listed = ", ".join(f"{r['column']}={r['value']!r}" for r in bad)
             raise UnknownCategoryError(f"values without a code: {listed}")

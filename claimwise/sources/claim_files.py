@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from claimwise.sources.tables import CAT_COLUMNS, CONT_COLUMNS
 
 # One CSV field: a quoted field with doubled quotes inside, or an unquoted run
-# without commas or quotes; it must start the line or follow a comma and end
-# the line or precede a comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,"]*)(?=,|$)'
+# without commas that does not begin with a quote; it must start the line or
+# follow a comma and end the line or precede a comma. Possessive repeats keep
+# the match from recursing over long quoted fields.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)(?=,|$)'
 # A whole number, and a decimal number with an optional exponent.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -49,12 +50,12 @@ LINES_SCHEMA = T.StructType([
 
 
 def split_fields(line: Column) -> Column:
-    """array<string> of a line's fields: quotes removed, an empty unquoted field is null."""
+    """array<string> of a line's fields: quotes removed, an empty field is null, quoted or not."""
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"')
-        return F.when(f == "", F.lit(None).cast("string")).when(f.startswith('"'), inner).otherwise(f)
+        return F.when(f.isin("", '""'), F.lit(None).cast("string")).when(f.startswith('"'), inner).otherwise(f)
 
     return F.transform(raw, unquote)
 

@@ -142,3 +142,11 @@ def test_delivered_ids_already_in_claims_tables(spark):
     assert got == {"claims_labeled_20260320_000001.csv": ("labeled", 4, 1, 0),
                    "claims_open_20260322_000002.csv": ("open", 2, 0, 1),
                    "claims_open_20260322_000002_resend.csv": ("open", 2, 0, 1)}
+
+
+def test_fields_follow_csv_quoting_at_any_length(spark):
+    long = "x," * 100_000
+    doubled = '""' * 20_000
+    rows = [(f'1,"{long}",2',), ('"",a,""',), ('5"x,b"",c',), (f'"{doubled}",1',), (",,",)]
+    found = [row[0] for row in spark.createDataFrame(rows, "line string").select(cf.split_fields(F.col("line"))).collect()]
+    assert found == [["1", long, "2"], [None, "a", None], ['5"x', 'b""', "c"], ['"' * 20_000, "1"], [None, None, None]]
