@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from claimwise.spec import FeatureSpec
 
-# Largest vocabulary collected to build an encoder; larger columns are id-like.
-MAX_CODES = 100_000
-
 
 class CardinalityError(ValueError):
     """A categorical column has more codes than a limit allows."""
@@ -73,9 +70,8 @@ def check_cardinality(vocab: DataFrame, limit: int, what: str = "maxBins") -> No
         raise CardinalityError(f"columns exceed {what}={limit}: {names}")
 
 
-def labels_by_column(vocab: DataFrame, columns: list[str], max_codes: int = MAX_CODES) -> list[list[str]]:
-    """Ordered labels per column, fetched after checking that each vocabulary is small."""
-    check_cardinality(vocab, max_codes, "the encoder limit")
+def labels_by_column(vocab: DataFrame, columns: list[str]) -> list[list[str]]:
+    """Ordered labels per column, as the encoder model holds them."""
     rows = (vocab.groupBy("column")
             .agg(F.sort_array(F.collect_list(F.struct("code", "value"))).alias("entries"))
             .collect())
@@ -92,7 +88,12 @@ def _label_matrix(spark: SparkSession, labels: list[list[str]]):
     gateway = spark.sparkContext._gateway
     jstring = gateway.jvm.java.lang.String
     matrix = gateway.new_array(jstring, len(labels), 0)
+    split = gateway.jvm.org.apache.commons.lang3.StringUtils.splitByWholeSeparatorPreserveAllTokens
     for i, values in enumerate(labels):
+        joined = "\0".join(values)
+        if joined and joined.count("\0") == len(values) - 1:
+            matrix[i] = split(joined, "\0")  # one call for the whole column
+            continue
         row = gateway.new_array(jstring, len(values))
         for j, value in enumerate(values):
             row[j] = value

@@ -1,5 +1,8 @@
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from claimwise.operators import vocabulary as voc
 from claimwise.plans import queries
 
 
@@ -28,3 +31,12 @@ def test_projection_and_exclusion_cover_every_column(spark, tiny):
     assert [r.kind for r in proj] == ["categorical"] * 111 + ["numeric"] * 14
     names = [r.source_column for r in proj] + [r.column for r in excl]
     assert len(names) == len(set(names)) == 132
+
+
+def test_encoder_takes_a_column_of_very_many_codes(spark):
+    rows = spark.range(120_000).select(F.lit("cat1").alias("column"), F.col("id").cast("int").alias("code"),
+                                       F.format_string("v%06d", "id").alias("value"))
+    labels = voc.labels_by_column(rows, ["cat1", "cat2"])
+    matrix = voc._label_matrix(spark, [*labels, ["", "a"], [""]])
+    assert [len(row) for row in matrix] == [120_000, 0, 2, 1]
+    assert (matrix[0][119_999], matrix[2][0], matrix[2][1], matrix[3][0]) == ("v119999", "", "a", "")
