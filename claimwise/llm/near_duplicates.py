@@ -187,15 +187,14 @@ def _full_sets(documents: DataFrame, ids: DataFrame, rule: Rule) -> DataFrame:
     return texts.mapInArrow(sets, "id long, shingles binary")
 
 
-def verify(pairs: DataFrame, classes: DataFrame, documents: DataFrame, rule: Rule) -> DataFrame:
+def verify(pairs: DataFrame, classes: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the threshold."""
     signatures = classes.select("id", "signature")
     likely = staged(
         pairs.join(signatures.toDF("a", "left_signature"), "a").join(signatures.toDF("b", "right_signature"), "b")
         .where(_similar_signatures(rule)).select("a", "b"), "likely-pairs")
 
-    full = _full_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), rule)
-    return (likely.join(full.toDF("a", "left_set"), "a").join(full.toDF("b", "right_set"), "b")
+    return (likely.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b")
             .where(_confirmed(rule.percent)).select("a", "b"))
 
 
@@ -235,7 +234,7 @@ def _shingle_weights(sets: DataFrame, slots: int) -> np.ndarray:
     return weights
 
 
-def _remaining_pairs(rows: DataFrame, documents: DataFrame, rule: Rule, slots: int = 1 << 18) -> DataFrame:
+def _remaining_pairs(rows: DataFrame, sets: DataFrame, rule: Rule, slots: int = 1 << 18) -> DataFrame:
     """Members of shared buckets that are in different components and can still reach the threshold.
 
     When both sets are sorted with rare shingles first, two sets that overlap
@@ -245,7 +244,7 @@ def _remaining_pairs(rows: DataFrame, documents: DataFrame, rule: Rule, slots: i
     """
     mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = rows.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
-    sets = staged(_full_sets(documents, members.select("id"), rule).join(members, "id"), "undecided-sets")
+    sets = staged(sets.join(members, "id"), "undecided-sets")
     weights, percent = _shingle_weights(sets, slots), rule.percent
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,6 +296,8 @@ def near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
     banded = bands(classes, rule)
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     banded = staged(banded.join(shared, "bucket", "left_semi"), "shared-buckets")
+    # Texts are moved once: only those of documents that share a bucket are ever compared in full.
+    sets = staged(_full_sets(documents, banded.select("id").distinct(), rule), "full-sets")
     components = None
     for stage in ("first bands", "leaders", "rest"):
         if components is None:
@@ -304,10 +305,10 @@ def near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
         else:
             rows = (banded.join(components.toDF("id", "component"), "id", "left")
                     .withColumn("component", F.coalesce("component", "id")))
-        pairs = _remaining_pairs(rows, documents, rule) if stage == "rest" else _leader_pairs(rows)
+        pairs = _remaining_pairs(rows, sets, rule) if stage == "rest" else _leader_pairs(rows)
         pairs = staged(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(),
                        "candidate-pairs")
-        links = verify(pairs, classes, documents, rule)
+        links = verify(pairs, classes, sets, rule)
         if components is not None:  # what was connected before stays connected
             links = links.unionByName(components.where("node <> component").toDF("a", "b"))
         components = connect(links)
