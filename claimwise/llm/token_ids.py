@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _RUNS = re.compile(r"[ \n]*[^ \n]+|[ \n]+\Z")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
