@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,14 +22,10 @@ def missing(df: DataFrame, name: str) -> Column:
 
 
 def any_missing(df: DataFrame, names: list[str]) -> Column:
+    """True when a listed column is null or NaN; one array, as a chain of a hundred ORs compiles slowly."""
     if not names:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, (missing(df, n) for n in names))
-
-
-def complete(df: DataFrame, names: list[str] | None = None) -> Column:
-    """True when no listed column (default: every column) is null or NaN."""
-    return ~any_missing(df, list(df.columns if names is None else names))
+    return F.array_contains(F.array(*(missing(df, n) for n in names)), True)
 
 
 def hashed_unit(seed: int, salt: str, key: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwise.operators import prepare as prep
 from claimwise.operators import vocabulary as voc
-from claimwise.session import cache
+from claimwise.session import materialize
 from claimwise.spec import FeatureSpec
 
 
@@ -63,8 +63,6 @@ class PreparedClaims:
     vocabulary: DataFrame
     encoder: StringIndexerModel
     packer: VectorAssembler
-    raw_labeled: DataFrame
-    raw_scoring: DataFrame
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Adds the code columns and the feature vector."""
@@ -95,8 +93,8 @@ def prepare_claims(labeled_raw: DataFrame, scoring_raw: DataFrame, spec: Feature
     vocab = voc.vocabulary(voc.as_text(labeled, categorical),
                            voc.as_text(scoring, categorical) if vocabulary_from == "both" else None,
                            categorical)
-    vocab = cache(vocab)
+    vocab = materialize(vocab)
     encoder = voc.build_encoder(vocab, categorical, spec, handle_invalid)
     return PreparedClaims(spec=spec, columns=columns, categorical=categorical, labeled=labeled,
                           scoring=scoring, vocabulary=vocab, encoder=encoder,
-                          packer=assembler(columns, spec), raw_labeled=labeled_raw, raw_scoring=scoring_raw)
+                          packer=assembler(columns, spec))

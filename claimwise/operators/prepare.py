@@ -9,11 +9,14 @@ claim leaks from training into validation.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimwise.functions.columns import hashed_bucket, hashed_unit
+from claimwise.functions.columns import any_missing, hashed_bucket, hashed_unit
+from claimwise.sources.tables import SchemaError
 from claimwise.spec import FeatureSpec
 
 TRAINING = "training"
@@ -25,10 +28,6 @@ TRAIN_SHARE = 0.75
 NUM_FOLDS = 10
 
 
-class SchemaError(ValueError):
-    """A table cannot be used as model input."""
-
-
 def check_model_input(df: DataFrame, labeled: bool, spec: FeatureSpec = FeatureSpec()) -> None:
     """Fail before any fit when the id or target is missing or a feature has an unusable type."""
     fields = {f.name: f.dataType for f in df.schema.fields}
@@ -56,6 +55,16 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.dropna(how="any")
 
 
+class RowCounts(NamedTuple):
+    rows: int
+    complete: int
+
+
+def row_counts(df: DataFrame) -> RowCounts:
+    """All rows and the complete ones, in one pass."""
+    return RowCounts(*df.agg(F.count(F.lit(1)), F.count_if(~any_missing(df, df.columns))).first())
+
+
 def with_label(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Rename the target to the label and cast it to double."""
     if spec.target not in df.columns:

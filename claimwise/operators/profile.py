@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwise.functions.columns import is_floating, missing
+from claimwise.functions.columns import any_missing, is_floating
 from claimwise.spec import FeatureSpec
 
 
@@ -21,12 +21,23 @@ def _long(wide: DataFrame, entries: list[Column]) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
+# Columns counted by one aggregate: more take longer to compile than to run.
+COLUMNS_PER_AGGREGATE = 22
+
+
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column, rows, nulls, nans) for every column, in one pass.
+    """(table_name, column, rows, nulls, nans) for every column.
 
     Nulls are the row count minus ``count(column)``, the cheapest aggregate
-    Spark has; NaN is counted only for floating-point columns.
+    Spark has; NaN is counted only for floating-point columns. Columns are
+    counted a group at a time; every scan reads its own columns only, so no
+    cell is read twice.
     """
+    groups = [df.columns[i:i + COLUMNS_PER_AGGREGATE] for i in range(0, len(df.columns), COLUMNS_PER_AGGREGATE)]
+    return reduce(DataFrame.unionByName, (_null_counts(df.select(*g), table_name) for g in groups))
+
+
+def _null_counts(df: DataFrame, table_name: str) -> DataFrame:
     floating = [c for c in df.columns if is_floating(df, c)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(df.columns)]
@@ -39,32 +50,25 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     return _long(wide, entries)
 
 
-def _missing_count(df: DataFrame, names: list[str]) -> Column:
-    """Number of null or NaN cells among the listed columns of a row."""
-    if not names:
-        return F.lit(0)
-    return reduce(lambda a, b: a + b, (missing(df, n).cast("int") for n in names))
-
-
 def incomplete_report(df: DataFrame, table_name: str, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """(table_name, rows, incomplete_rows, excluded_only, label_only) in one pass.
 
-    Each row's missing cells are counted once per group of columns
-    (excluded, target, the rest) and the three counts classify the row.
+    Three flags classify a row: whether a cell is missing among the excluded
+    columns, in the target, and among the rest.
     """
     cols = df.columns
     excluded = [c for c in cols if spec.is_excluded(c)]
     target = [c for c in cols if c == spec.target]
     others = [c for c in cols if c not in excluded and c not in target]
-    counted = df.select(_missing_count(df, excluded).alias("_e"), _missing_count(df, target).alias("_t"),
-                        _missing_count(df, others).alias("_o"))
+    counted = df.select(any_missing(df, excluded).alias("_e"), any_missing(df, target).alias("_t"),
+                        any_missing(df, others).alias("_o"))
     e, t, o = F.col("_e"), F.col("_t"), F.col("_o")
     return counted.agg(
         F.lit(table_name).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_if((e + t + o) > 0).alias("incomplete_rows"),
-        F.count_if((e > 0) & (t + o == 0)).alias("excluded_only"),
-        F.count_if((t > 0) & (e + o == 0)).alias("label_only"),
+        F.count_if(e | t | o).alias("incomplete_rows"),
+        F.count_if(e & ~t & ~o).alias("excluded_only"),
+        F.count_if(t & ~e & ~o).alias("label_only"),
     )
 
 
@@ -78,25 +82,35 @@ def distinct_row_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*_row_key(df)).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def _id_copies(df: DataFrame, id_col: str) -> DataFrame:
+    """(_id, _copies): rows per id, reading nothing but the ids."""
+    return df.groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _versions_of_repeated(df: DataFrame, id_col: str) -> DataFrame:
+    """Distinct rows with their copies, for ids in two or more rows; only these are compared in full."""
+    repeated = _id_copies(df, id_col).filter("_copies >= 2")
+    return distinct_row_counts(df.join(repeated, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi"))
+
+
 def duplicate_ids(df: DataFrame, table_name: str, id_col: str = "id") -> DataFrame:
     """(table_name, id, copies, versions) for ids in two or more rows.
 
-    Exact repeats are first collapsed map-side into (row, copies), so a row
-    repeated a million times costs one entry per partition; the second
-    grouping is by id over distinct rows only.
+    Exact repeats are collapsed map-side into (row, copies), so a row
+    repeated a million times costs one entry per partition.
     """
-    versions = distinct_row_counts(df)
-    return (versions.groupBy(id_col)
+    return (_versions_of_repeated(df, id_col).groupBy(id_col)
             .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .filter(F.col("copies") >= 2)
             .select(F.lit(table_name).alias("table_name"), F.col(id_col).cast("bigint").alias("id"),
                     F.col("copies").cast("bigint"), F.col("versions").cast("bigint")))
 
 
-def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, rows, distinct_rows, repeated_rows)."""
-    return (distinct_row_counts(df)
-            .agg(F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+def duplicate_rows(df: DataFrame, table_name: str, id_col: str = "id") -> DataFrame:
+    """(table_name, rows, distinct_rows, repeated_rows). A row whose id is unique is distinct as it stands."""
+    unique = _id_copies(df, id_col).filter("_copies = 1").select("_copies")
+    return (unique.unionByName(_versions_of_repeated(df, id_col).select("_copies"))
+            .agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows")))
 

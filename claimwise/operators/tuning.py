@@ -3,13 +3,14 @@
 Folds come from the ``fold`` column (a hash of the claim id), so every run
 and every partitioning holds out the same rows. Each (candidate, fold) fit
 is an ordinary distributed fit; several of them run at once from a thread
-pool, which keeps a cluster busy when single fits are short. Only the
+pool (which several searches may share), to keep a cluster busy when single
+fits are short. Only the
 per-fold scores, a few numbers per fit, come back to the driver.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor
 from dataclasses import dataclass
 from typing import Any
 
@@ -63,7 +64,7 @@ def _score_fold(preset: Preset, candidate: dict[str, Any], data: DataFrame, fold
     return int(row["n"]), float(row["rmse"]) if row["rmse"] is not None else float("nan")
 
 
-def cross_validate(preset: Preset, data: DataFrame, num_folds: int, parallelism: int = 4,
+def cross_validate(preset: Preset, data: DataFrame, num_folds: int, fits: Executor,
                    candidates: list[dict[str, Any]] | None = None) -> list[tuple[int, int, int, float]]:
     """(candidate, fold, held_out_rows, rmse) for every candidate and fold.
 
@@ -78,8 +79,7 @@ def cross_validate(preset: Preset, data: DataFrame, num_folds: int, parallelism:
         n, rmse = _score_fold(preset, cands[ci], data, k)
         return ci, k, n, rmse
 
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        return list(pool.map(run, jobs))
+    return list(fits.map(run, jobs))
 
 
 def mean_scores(fold_scores: list[tuple[int, int, int, float]], n_candidates: int) -> list[float]:
@@ -97,10 +97,10 @@ def best_candidate(scores: list[float]) -> int:
     return min(range(len(scores)), key=lambda i: (scores[i], i))
 
 
-def grid_search(preset: Preset, data: DataFrame, num_folds: int, parallelism: int = 4) -> TuningResult:
+def grid_search(preset: Preset, data: DataFrame, num_folds: int, fits: Executor) -> TuningResult:
     """Cross-validate every candidate, pick the best and refit it on all of ``data``."""
     cands = preset.candidates()
-    folds = cross_validate(preset, data, num_folds, parallelism, cands)
+    folds = cross_validate(preset, data, num_folds, fits, cands)
     means = mean_scores(folds, len(cands))
     best = best_candidate(means)
     model = preset.estimator(**cands[best]).fit(data)

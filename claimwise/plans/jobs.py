@@ -15,11 +15,13 @@ so a rerun after a stop replaces all of them. Layout of an output folder::
 
 from __future__ import annotations
 
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +34,8 @@ from claimwise.operators.evaluation import split_metrics
 from claimwise.operators.features import PreparedClaims, prepare_claims
 from claimwise.operators.inspection import feature_importance
 from claimwise.operators.tuning import CANDIDATE_SCORES, TuningResult, grid_search
-from claimwise.session import materialize
-from claimwise.sources.csv_files import write_csv
+from claimwise.session import cache, materialize
+from claimwise.sources.csv_files import read_claims_csv, write_csv
 from claimwise.spec import FeatureSpec
 
 REPORT = T.StructType([
@@ -68,40 +70,71 @@ class RunResult:
     predictions: DataFrame
 
 
-# Rows per partition of the encoded model input: larger while tuning, where
-# several fits share the cores, smaller for a single fit that has them all.
-ROWS_PER_PARTITION = 10_000
-ROWS_PER_PARTITION_SINGLE_FIT = 2_000
+# Rows per partition of the model input unless the session sets ROWS_SETTING. Each
+# partition of a tree fit keeps its own histograms, so few large partitions are
+# cheaper as long as one (about 1 KB a row) fits a task's memory.
+ROWS_PER_PARTITION = 5_000
+ROWS_SETTING = "spark.claimwise.rowsPerPartition"
 
 
-def spread(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Size the partitions of a model input by its row count, at most one per core.
+def rows_per_partition(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_PARTITION)))
 
-    Small inputs get few partitions so that each fit runs few tasks and
-    several fits can share the cores; large inputs get one partition per
-    core by merging partitions without a shuffle (coalesce).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores, -(-rows // rows_per_partition)))
-    current = df.rdd.getNumPartitions()
-    if current == target:
-        return df
-    if target < cores or current < target:
-        # Few rows: a small shuffle keeps the work before it on all cores.
-        return df.repartition(target)
-    return df.coalesce(target)
 
+def dealt_by_id(encoded: DataFrame, partitions: int, id_col: str = "id") -> DataFrame:
+    """The same rows in the same order in the same partitions, whatever the cluster or the files.
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Concurrent fits during tuning: one per core, at most eight."""
-    return max(1, min(8, spark.sparkContext.defaultParallelism))
+    Tree learners sample rows per partition, so this is what makes a seeded
+    fit repeatable. Rows that share an id are ordered by their content.
+    """
+    return encoded.repartition(partitions, id_col).sortWithinPartitions(
+        id_col, "label", F.xxhash64(vector_to_array("features")))
 
 
-def encoded_labeled(prepared: PreparedClaims, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Complete labeled rows with their feature vector, written once to the checkpoint folder."""
+def encoded_labeled(prepared: PreparedClaims, rows: int) -> DataFrame:
+    """The ``rows`` complete labeled rows with their feature vector, written once to the checkpoint folder."""
+    if not rows:
+        raise NoTrainingRowsError("there are no complete labeled rows to fit a model on")
     spec = prepared.spec
     encoded = prepared.encode(prepared.labeled).select(spec.id_col, "label", "split", "fold", "features")
-    return materialize(spread(encoded, prepared.labeled.count(), rows_per_partition))
+    partitions = -(-rows // rows_per_partition(encoded.sparkSession))
+    return materialize(dealt_by_id(encoded, partitions, spec.id_col))
+
+
+class NoTrainingRowsError(ValueError):
+    """Cleaning left no labeled row."""
+
+
+@dataclass
+class ModelInput:
+    """What every preset tuned on the same tables shares: prepared claims, encoded rows and row counts."""
+
+    prepared: PreparedClaims
+    encoded: DataFrame
+    counts: dict[str, int]
+
+    def release(self) -> None:
+        """Free executor memory; the encoded rows stay readable from the checkpoint folder."""
+        self.encoded.unpersist()
+
+    def concurrent_fits(self) -> int:
+        """As many fits at once as their tasks fill the cluster's cores."""
+        return max(1, self.encoded.sparkSession.sparkContext.defaultParallelism // self.encoded.rdd.getNumPartitions())
+
+
+def model_input(labeled_raw: DataFrame, scoring_raw: DataFrame, presets: list[mdl.Preset],
+                spec: FeatureSpec = FeatureSpec(), seed: int = prep.SPLIT_SEED, num_folds: int = prep.NUM_FOLDS,
+                handle_invalid: str = "error") -> ModelInput:
+    """Clean, split and encode once; stops when a tree preset has fewer bins than a column has codes."""
+    prepared = prepare_claims(labeled_raw, scoring_raw, spec, seed, num_folds=num_folds,
+                              handle_invalid=handle_invalid)
+    for preset in presets:
+        if preset.tree:
+            voc.check_cardinality(prepared.vocabulary, preset.min_max_bins())
+    labeled, scoring = prep.row_counts(labeled_raw), prep.row_counts(scoring_raw)
+    counts = {prep.SCORING: scoring.complete, "dropped_train": labeled.rows - labeled.complete,
+              "dropped_score": scoring.rows - scoring.complete}
+    return ModelInput(prepared, cache(encoded_labeled(prepared, labeled.complete)), counts)
 
 
 def chain(prepared: PreparedClaims, regressor) -> PipelineModel:
@@ -131,7 +164,6 @@ def report_rows(preset: mdl.Preset, tuning: TuningResult, counts: dict[str, int]
     rows += [(name, "grid", p, ",".join(_fmt(v) for v in values)) for p, values in preset.grid]
     rows += [(name, "tuning", "num_folds", str(num_folds)),
              (name, "tuning", "metric", "rmse"),
-             (name, "tuning", "best_candidate", str(tuning.best_index)),
              (name, "tuning", "best_mean_rmse", _fmt(tuning.mean_scores[tuning.best_index]))]
     for m in metrics:
         rows += [(name, "metrics", f"{m['split']}_{k}", _fmt(m[k])) for k in METRICS]
@@ -141,34 +173,42 @@ def report_rows(preset: mdl.Preset, tuning: TuningResult, counts: dict[str, int]
     return rows
 
 
-def run_workflow(spark: SparkSession, labeled_raw: DataFrame, scoring_raw: DataFrame, preset_name: str,
+def run_workflow(spark: SparkSession, labeled_raw: DataFrame, scoring_raw: DataFrame, preset: str | mdl.Preset,
                  output_dir: str, *, spec: FeatureSpec = FeatureSpec(), seed: int = prep.SPLIT_SEED,
                  num_folds: int = prep.NUM_FOLDS, parallelism: int | None = None, single_file: bool = False,
                  handle_invalid: str = "error") -> RunResult:
-    """Clean, split, encode, tune by k-fold CV, report, save, reload and score open claims."""
-    preset = mdl.preset(preset_name)
-    paths = RunPaths(output_dir.rstrip("/"))
-    prepared = prepare_claims(labeled_raw, scoring_raw, spec, seed, num_folds=num_folds,
-                              handle_invalid=handle_invalid)
-    if preset.tree:
-        voc.check_cardinality(prepared.vocabulary, preset.min_max_bins())
+    """Clean, split, encode, tune by k-fold CV, report, save, reload and score open claims.
 
-    encoded = encoded_labeled(prepared)
-    training = encoded.filter(F.col("split") == prep.TRAINING)
-    tuning = grid_search(preset, training, num_folds, parallelism or default_parallelism(spark))
+    ``preset`` is the name of a built-in preset or a ``Preset`` of the caller's own.
+    """
+    chosen = mdl.preset(preset) if isinstance(preset, str) else preset
+    given = model_input(labeled_raw, scoring_raw, [chosen], spec, seed, num_folds, handle_invalid)
+    try:
+        with ThreadPoolExecutor(parallelism or given.concurrent_fits()) as fits:
+            return run_on(spark, given, chosen, output_dir, fits, num_folds, single_file)
+    finally:
+        given.release()
+
+
+def run_from_csv(spark: SparkSession, labeled_csv: str, scoring_csv: str, output_dir: str,
+                 preset: str | mdl.Preset = mdl.LINEAR, **options) -> RunResult:
+    """The whole workflow from the paths of two headed CSV files, labeled and open claims."""
+    return run_workflow(spark, read_claims_csv(spark, labeled_csv), read_claims_csv(spark, scoring_csv), preset,
+                        output_dir, **options)
+
+
+def run_on(spark: SparkSession, given: ModelInput, preset: mdl.Preset, output_dir: str, fits: Executor,
+           num_folds: int = prep.NUM_FOLDS, single_file: bool = False) -> RunResult:
+    """Everything after encoding: tune, report, save, reload and score. ``fits`` runs the cross-validation fits."""
+    paths = RunPaths(output_dir.rstrip("/"))
+    prepared, encoded, spec = given.prepared, given.encoded, given.prepared.spec
+    tuning = grid_search(preset, encoded.filter(F.col("split") == prep.TRAINING), num_folds, fits)
     model = chain(prepared, tuning.best_model)
 
     scored = tuning.best_model.transform(encoded).select(spec.id_col, "split", "label", "prediction")
     metrics = _metric_rows(scored)
     split_rows = {r["split"]: r["rows"] for r in metrics}
-    n_scoring = prepared.scoring.count()
-    counts = {
-        prep.TRAINING: split_rows.get(prep.TRAINING, 0),
-        prep.VALIDATION: split_rows.get(prep.VALIDATION, 0),
-        prep.SCORING: n_scoring,
-        "dropped_train": labeled_raw.count() - sum(split_rows.values()),
-        "dropped_score": scoring_raw.count() - n_scoring,
-    }
+    counts = {name: split_rows.get(name, 0) for name in (prep.TRAINING, prep.VALIDATION)} | given.counts
     pairs = None
     if preset.tree:
         importances = feature_importance(spark, tuning.best_model, prepared.feature_names)
@@ -230,7 +270,7 @@ def batch_score(spark: SparkSession, model_path: str, scoring_raw: DataFrame, ou
     """Score every complete open claim with a saved model and write (id, loss) as headed CSV.
 
     Returns the predictions read back and the number of incomplete rows left
-    unscored. Unless ``keep_unknown`` is set, a value outside the model's
+    unscored, which is also written beside them as ``<output_path>-counts``. Unless ``keep_unknown`` is set, a value outside the model's
     vocabulary stops the run with an error that names its column.
     """
     prep.check_model_input(scoring_raw, False, spec)
@@ -246,5 +286,8 @@ def batch_score(spark: SparkSession, model_path: str, scoring_raw: DataFrame, ou
             listed = ", ".join(f"{r['column']}={r['value']!r}" for r in bad)
             raise UnknownCategoryError(f"values without a code: {listed}")
     write_csv(score_claims(model, complete, spec), output_path, single_file=single_file)
-    dropped = scoring_raw.count() - complete.count()
+    counted = prep.row_counts(scoring_raw)
+    dropped = counted.rows - counted.complete
+    (spark.createDataFrame([(counted.complete, dropped)], "scored_rows bigint, unscored_rows bigint")
+     .write.mode("overwrite").parquet(f"{output_path.rstrip('/')}-counts"))
     return spark.read.csv(output_path, header=True, schema="id bigint, loss double"), dropped

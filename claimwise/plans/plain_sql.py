@@ -133,8 +133,9 @@ FROM ({CATEGORY_UNION_SQL})
 """
 
 CARDINALITY_CHECK_SQL = f"""
-SELECT "column", CAST(count(*) AS INTEGER) AS codes, count(*) <= 23 AS within_limit
-FROM ({CATEGORY_UNION_SQL}) GROUP BY "column"
+SELECT c.name AS "column", CAST(count(u.value) AS INTEGER) AS codes, count(u.value) <= 23 AS within_limit
+FROM (VALUES {", ".join(f"('{c}')" for c in RETAINED_CATS)}) AS c(name)
+LEFT JOIN ({CATEGORY_UNION_SQL}) AS u ON u."column" = c.name GROUP BY c.name
 """
 
 UNSEEN_CATEGORY_CHECK_SQL = f"""

@@ -8,12 +8,16 @@ write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwise.functions.columns import any_missing
 from claimwise.functions.metrics import single_metric
 from claimwise.operators import deliveries as dl
+from claimwise.operators import distributions as dist
 from claimwise.operators import evaluation as ev
 from claimwise.operators import inspection as ins
 from claimwise.operators import models as mdl
@@ -24,11 +28,11 @@ from claimwise.operators.features import (PreparedClaims, exclusion_rows, featur
                                           projection_rows)
 from claimwise.plans import jobs
 from claimwise.plans import runs
-from claimwise.session import digest, fresh_workspace, workspace
+from claimwise.session import cache, digest, fresh_workspace, materialize, workspace
 from claimwise.sources import claim_files as cf
 from claimwise.sources.csv_files import read_csv, write_csv
 from claimwise.sources.tables import (CAT_COLUMNS, CONT_COLUMNS, FILES, LABELED, SCHEMA_REPORT, SCORING,
-                                      read_table, schema_rows)
+                                      expected_columns, read_table, schema_rows, validate_schema)
 from claimwise.spec import FeatureSpec
 from claimwise.streaming.deliveries import score_open_lines
 
@@ -89,7 +93,7 @@ def csv_scan(spark: SparkSession, d: str) -> DataFrame:
 def csv_ingest_job(spark: SparkSession, d: str) -> DataFrame:
     """Parse delivered files by header; write labeled and open claims tables and the quarantine."""
     out = _out(spark, d, "ingest")
-    parsed = cf.parsed_lines(_files(spark, d))
+    parsed = materialize(cf.parsed_lines(_files(spark, d)))
     rows = cf.accepted(parsed)
     cf.rejected(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     cf.as_claims_table(rows.filter(F.col("kind") == "labeled"), True).write.mode("overwrite").parquet(f"{out}/labeled")
@@ -101,7 +105,7 @@ def score_delivered_files(spark: SparkSession, d: str) -> DataFrame:
     """Score complete open claims of all delivered files with the tuned linear model."""
     paths = runs.tuned_run(spark, d, mdl.LINEAR)
     model = jobs.with_unknown_codes(PipelineModel.load(paths.model))
-    parsed = cf.parsed_lines(_files(spark, d))
+    parsed = materialize(cf.parsed_lines(_files(spark, d)))
     out = _out(spark, d, "delivered-scores")
     cf.rejected(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     scored = score_open_lines(model, parsed)
@@ -115,20 +119,30 @@ def delivered_id_overlap(spark: SparkSession, d: str) -> DataFrame:
     return dl.id_overlap(rows, _train(spark, d), _score(spark, d))
 
 
-def retrain_with_deliveries(spark: SparkSession, d: str) -> DataFrame:
-    """Add accepted labeled file lines to the labeled table, retrain the linear preset and rescore."""
+def retrain_with_deliveries(spark: SparkSession, d: str, preset: str | mdl.Preset = mdl.LINEAR) -> DataFrame:
+    """Add accepted labeled file lines to the labeled table, retrain a preset and rescore open claims."""
     out = _out(spark, d, "retrain")
-    parsed = cf.parsed_lines(_files(spark, d))
+    parsed = materialize(cf.parsed_lines(_files(spark, d)))
     cf.rejected(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     delivered = cf.as_claims_table(cf.accepted(parsed).filter(F.col("kind") == "labeled"), True)
-    train = _train(spark, d)
-    combined = train.unionByName(delivered.select(*[F.col(c).cast(train.schema[c].dataType) for c in train.columns]))
+    train, score = _train(spark, d), _score(spark, d)
+    validate_schema(train, score)
+    combined = with_delivered(train, delivered)
     combined.write.mode("overwrite").parquet(f"{out}/labeled")
-    result = jobs.run_workflow(spark, spark.read.parquet(f"{out}/labeled"), _score(spark, d), mdl.LINEAR,
+    result = jobs.run_workflow(spark, spark.read.parquet(f"{out}/labeled"), score, preset,
                                f"{out}/run")
     return result.predictions
 
 
+def with_delivered(claims: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Labeled claims and delivered ones; numbers become doubles, so that no delivered amount is rounded."""
+    numbers = [*CONT_COLUMNS, SPEC.target]
+    columns = [F.col(c).cast("double").alias(c) if c in numbers
+               else F.col(c).cast("bigint" if c == SPEC.id_col else "string").alias(c)
+               for c in expected_columns(True, SPEC)]
+    return claims.select(*columns).unionByName(delivered.select(*columns))
+
+
 # Profiles -----------------------------------------------------------------
 
 def schema_validation(spark: SparkSession, d: str) -> DataFrame:
@@ -221,14 +235,23 @@ def drop_incomplete(spark: SparkSession, d: str) -> DataFrame:
 def split_counts(spark: SparkSession, d: str) -> DataFrame:
     """Training, validation and scoring rows and the incomplete rows dropped per table."""
     train, score = _train(spark, d), _score(spark, d)
-    labeled = prep.with_split(prep.clean_labeled(train, SPEC))
-    per_split = labeled.groupBy(F.col("split").alias("set")).agg(F.count(F.lit(1)).alias("rows"))
-    complete_score = prep.clean_scoring(score).count()
-    complete_train = labeled.count()
-    extra = spark.createDataFrame(
-        [(prep.SCORING, complete_score), ("dropped_train", train.count() - complete_train),
-         ("dropped_score", score.count() - complete_score)], "set string, rows bigint")
-    return per_split.unionByName(extra)
+    train_incomplete, score_incomplete = any_missing(train, train.columns), any_missing(score, score.columns)
+    in_training = prep.split_column(F.col(SPEC.id_col)) == prep.TRAINING
+    return (_set_rows(train, {prep.TRAINING: ~train_incomplete & in_training,
+                              prep.VALIDATION: ~train_incomplete & ~in_training, "dropped_train": train_incomplete})
+            .unionByName(_set_rows(score, {prep.SCORING: ~score_incomplete, "dropped_score": score_incomplete})))
+
+
+def _set_rows(df: DataFrame, sets: dict[str, F.Column]) -> DataFrame:
+    """(set, rows) for every named condition, zeros included, in one pass."""
+    counts = df.agg(*[F.count_if(condition).alias(name) for name, condition in sets.items()])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(n).alias("set"), F.col(n).alias("rows")) for n in sets])))
+
+
+def _with_absent(df: DataFrame, key: str, names: list[str], count: str) -> DataFrame:
+    """One row for each of the names; those that ``df`` lacks have a zero count and nulls."""
+    listed = df.sparkSession.createDataFrame([(n,) for n in names], f"`{key}` string")
+    return listed.join(df, key, "left").withColumn(count, F.coalesce(count, F.lit(0).cast(df.schema[count].dataType)))
 
 
 def train_validation_split(spark: SparkSession, d: str) -> DataFrame:
@@ -274,7 +297,8 @@ def cardinality_check(spark: SparkSession, d: str, limit: int = TREE_BIN_LIMIT)
     """Codes per retained categorical column against the tree bin limit."""
     train, score = prep.drop_incomplete(_train(spark, d)), prep.drop_incomplete(_score(spark, d))
     counts = voc.category_counts(train, score, SPEC.categorical_columns(train.columns))
-    return (counts.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("codes"))
+    codes = counts.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("codes"))
+    return (_with_absent(codes, "column", SPEC.categorical_columns(train.columns), "codes")
             .withColumn("within_limit", F.col("codes") <= limit))
 
 
@@ -363,7 +387,8 @@ def metric_explained_variance(spark: SparkSession, d: str) -> DataFrame:
 
 def split_metrics(spark: SparkSession, d: str) -> DataFrame:
     """All five metrics per split and over all rows, in one pass."""
-    return ev.split_metrics(prep.with_split(_stand_in_scores(spark, d)), with_all=True)
+    metrics = ev.split_metrics(prep.with_split(_stand_in_scores(spark, d)), with_all=True)
+    return _with_absent(metrics.filter("rows > 0"), "split", [prep.TRAINING, prep.VALIDATION, "all"], "rows")
 
 
 # Models -------------------------------------------------------------------
@@ -373,7 +398,7 @@ def _fit_all_labeled(spark: SparkSession, d: str, preset_name: str):
     preset = mdl.single_fit(preset_name)
     if preset.tree:
         voc.check_cardinality(p.vocabulary, preset.min_max_bins())
-    encoded = jobs.encoded_labeled(p, jobs.ROWS_PER_PARTITION_SINGLE_FIT)
+    encoded = cache(jobs.encoded_labeled(p, prep.row_counts(_train(spark, d)).complete))
     return p, encoded, preset.estimator().fit(encoded)
 
 
@@ -407,17 +432,17 @@ def chained_model_fit(spark: SparkSession, d: str) -> DataFrame:
 
 def linear_job(spark: SparkSession, d: str) -> DataFrame:
     """Whole workflow with the linear preset; returns the open-claim predictions."""
-    return runs.run_preset(spark, d, mdl.LINEAR).predictions
+    return runs.run_presets(spark, d, [mdl.preset(mdl.LINEAR)])[0].predictions
 
 
 def gbt_job(spark: SparkSession, d: str) -> DataFrame:
     """Whole workflow with boosted trees; returns the open-claim predictions."""
-    return runs.run_preset(spark, d, mdl.GBT).predictions
+    return runs.run_presets(spark, d, [mdl.preset(mdl.GBT)])[0].predictions
 
 
 def random_forest_job(spark: SparkSession, d: str) -> DataFrame:
     """Whole workflow with the random forest; returns the open-claim predictions."""
-    return runs.run_preset(spark, d, mdl.RANDOM_FOREST).predictions
+    return runs.run_presets(spark, d, [mdl.preset(mdl.RANDOM_FOREST)])[0].predictions
 
 
 def kfold_cv(spark: SparkSession, d: str) -> DataFrame:
@@ -469,17 +494,52 @@ def error_by_category(spark: SparkSession, d: str) -> DataFrame:
     return ev.error_by_category(scored.filter(F.col("split") == prep.VALIDATION), cats)
 
 
+def _validation_scores(spark: SparkSession, d: str) -> DataFrame:
+    return _scored_labeled(spark, d)[0].filter(F.col("split") == prep.VALIDATION)
+
+
+def residual_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Quantiles of the tuned linear model's validation residuals, overall and per categorical value."""
+    return dist.residual_quantiles(_validation_scores(spark, d), CAT_COLUMNS)
+
+
+def prediction_calibration(spark: SparkSession, d: str) -> DataFrame:
+    """Predicted against actual losses of validation claims, per tenth of the predictions."""
+    return dist.calibration_by_tenth(materialize(_validation_scores(spark, d).select("label", "prediction")))
+
+
+def prediction_drift_report(spark: SparkSession, d: str) -> DataFrame:
+    """Whether the predictions for each export date's open claims are spread as the training predictions are."""
+    training = _scored_labeled(spark, d)[0].filter(F.col("split") == prep.TRAINING).select("prediction")
+    delivered = score_delivered_files(spark, d).select(cf.export_date(F.col("file_name")).alias("export_date"),
+                                                       F.col("loss").alias("prediction"))
+    return dist.prediction_drift(materialize(delivered), materialize(training))
+
+
+def category_drift_report(spark: SparkSession, d: str) -> DataFrame:
+    """Shares of every retained categorical value per export date of the delivered files and in the labeled table."""
+    train = _train(spark, d)
+    retained = SPEC.categorical_columns(train.columns)
+    rows = cf.accepted(cf.parsed_lines(_files(spark, d)))
+    cells = [x for i, c in enumerate(CAT_COLUMNS) if c in retained for x in (F.lit(c), F.col("cats").getItem(i))]
+    delivered = rows.select(cf.export_date(F.col("file_name")).alias("export_date"),
+                            F.explode(F.create_map(*cells)).alias("column", "value"))
+    return dist.category_drift(delivered, voc.stacked_values(train, retained))
+
+
 def batch_score_job(spark: SparkSession, d: str) -> DataFrame:
     """Score all complete open claims with the saved tuned linear model and write the CSV."""
     paths = runs.tuned_run(spark, d, mdl.LINEAR)
-    predictions, _ = jobs.batch_score(spark, paths.model, _score(spark, d), _out(spark, d, "batch-scores"))
+    claims = _score(spark, d)
+    validate_schema(None, claims)
+    predictions, _ = jobs.batch_score(spark, paths.model, claims, _out(spark, d, "batch-scores"))
     return predictions
 
 
 def score_saved_model(spark: SparkSession, d: str) -> DataFrame:
     """Predictions of the tuned model and of its saved-and-reloaded copy, side by side."""
     paths = runs.tuned_run(spark, d, mdl.LINEAR)
-    done = runs.finished_result(paths)
+    done = runs.result_made_here(paths)
     original = done.model if done is not None else PipelineModel.load(paths.model)
     copy_path = fresh_workspace(spark, "model-copy")
     original.write().overwrite().save(copy_path)
@@ -496,11 +556,9 @@ def score_saved_model(spark: SparkSession, d: str) -> DataFrame:
 
 def model_comparison_job(spark: SparkSession, d: str) -> DataFrame:
     """Five metrics per split of the three tuned presets, side by side; writes the table."""
-    parts = []
-    for name in mdl.PRESET_NAMES:
-        report = runs.read_output(spark, runs.tuned_run(spark, d, name), "report")
-        parts.append(report.filter(F.col("section") == "metrics"))
-    metrics = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    tuned = runs.tuned_runs(spark, d, [mdl.preset(name) for name in mdl.PRESET_NAMES])
+    metrics = reduce(DataFrame.unionByName, (runs.read_output(spark, paths, "report") for paths in tuned)).filter(
+        F.col("section") == "metrics")
     split_metric = F.split(F.col("name"), "_", 2)
     table = metrics.select("model", split_metric[0].alias("split"), split_metric[1].alias("metric"),
                            F.when(F.col("value") == "null", None).otherwise(F.col("value")).cast("double").alias("value"))

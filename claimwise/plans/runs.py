@@ -1,55 +1,99 @@
-"""Tuned runs kept in the shared workspace, so consumers reuse a finished run.
+"""Tuned runs kept on disk, so that later steps and later sessions reuse them.
 
-Tuning is the expensive step. A run of a preset over a table folder is
-written to a stable place under the session's checkpoint folder; scoring,
-evaluation and reporting steps that need "the tuned model" load that run
-instead of tuning again, and run it first when it is missing.
+Tuning is the expensive step. Every run of a preset over a table folder is
+written to a folder of its own. Once all of its outputs are there, one row in
+the preset's list of finished runs makes it the current run; a run that was
+stopped is never listed and leaves the earlier one whole. A run counts only
+for the table files it was tuned on: changed tables lead to a new run.
+
+Runs live in the folder named by the setting ``spark.claimwise.runs.dir``,
+where other sessions find them, or else in the session's checkpoint folder.
+Old runs stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from claimwise.plans.jobs import RunPaths, RunResult, run_workflow
+from claimwise.operators import models as mdl
+from claimwise.plans import jobs
+from claimwise.plans.jobs import RunPaths, RunResult
 from claimwise.session import digest, workspace
-from claimwise.sources.tables import LABELED, SCORING, read_table
+from claimwise.sources.tables import LABELED, SCORING, read_table, table_path, validate_schema
+
+RUNS_SETTING = "spark.claimwise.runs.dir"
+_MADE_HERE: dict[str, RunResult] = {}
 
-_FINISHED: dict[str, RunResult] = {}
 
+def _runs_folder(spark: SparkSession, tables_dir: str, preset: mdl.Preset) -> str:
+    root = spark.conf.get(RUNS_SETTING, None) or workspace(spark, "runs")
+    return f"{root.rstrip('/')}/{preset.name}-{digest(tables_dir.rstrip('/'), repr(preset))}"
 
-def run_paths(spark: SparkSession, tables_dir: str, preset_name: str) -> RunPaths:
-    return RunPaths(workspace(spark, "runs", f"{preset_name}-{digest(tables_dir.rstrip('/'))}"))
 
+def tables_version(spark: SparkSession, tables_dir: str) -> str:
+    """Changes with the names, sizes or times of the table files; their content is not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(tables_dir, LABELED), table_path(tables_dir, SCORING)]))
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{found[0]}-{found[1]}-{jobs.rows_per_partition(spark)}"
 
-def is_finished(spark: SparkSession, paths: RunPaths) -> bool:
+
+def current_run(spark: SparkSession, tables_dir: str, preset: mdl.Preset) -> RunPaths | None:
+    """The newest finished run of the preset on the tables as they are now."""
+    folder = _runs_folder(spark, tables_dir, preset)
     try:
-        spark.read.parquet(paths.report).limit(1).collect()
-        return True
+        finished = spark.read.parquet(f"{folder}/finished")
     except AnalysisException:
-        return False
+        return None
+    newest = (finished.filter(F.col("tables") == tables_version(spark, tables_dir))
+              .agg(F.max_by("run", "finished_at")).first()[0])
+    return None if newest is None else RunPaths(f"{folder}/{newest}")
+
+
+def run_presets(spark: SparkSession, tables_dir: str, presets: list[mdl.Preset]) -> list[RunResult]:
+    """Run the workflow of each preset on the claims tables, sharing one encoded input and one pool of fits."""
+    labeled, scoring = read_table(spark, tables_dir, LABELED), read_table(spark, tables_dir, SCORING)
+    validate_schema(labeled, scoring)
+    version = tables_version(spark, tables_dir)
+    given = jobs.model_input(labeled, scoring, presets)
+
+    def run(preset: mdl.Preset) -> RunResult:
+        folder, name = _runs_folder(spark, tables_dir, preset), uuid.uuid4().hex
+        result = jobs.run_on(spark, given, preset, f"{folder}/{name}", fits)
+        (spark.createDataFrame([(name, version)], "run string, tables string")
+         .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(f"{folder}/finished"))
+        _MADE_HERE[result.paths.root] = result
+        return result
+
+    try:
+        with ThreadPoolExecutor(given.concurrent_fits()) as fits, ThreadPoolExecutor(len(presets)) as workflows:
+            return list(workflows.map(run, presets))
+    finally:
+        given.release()
 
 
-def run_preset(spark: SparkSession, tables_dir: str, preset_name: str, **options) -> RunResult:
-    """Run the full workflow of a preset on the claims tables of ``tables_dir``."""
-    paths = run_paths(spark, tables_dir, preset_name)
-    result = run_workflow(spark, read_table(spark, tables_dir, LABELED), read_table(spark, tables_dir, SCORING),
-                          preset_name, paths.root, **options)
-    _FINISHED[paths.root] = result
-    return result
+def tuned_runs(spark: SparkSession, tables_dir: str, presets: list[mdl.Preset]) -> list[RunPaths]:
+    """Paths of a finished run of each preset; those that have none are run first, together."""
+    found = {p.name: current_run(spark, tables_dir, p) for p in presets}
+    absent = [p for p in presets if found[p.name] is None]
+    if absent:
+        found |= {r.preset.name: r.paths for r in run_presets(spark, tables_dir, absent)}
+    return [found[p.name] for p in presets]
 
 
-def tuned_run(spark: SparkSession, tables_dir: str, preset_name: str) -> RunPaths:
+def tuned_run(spark: SparkSession, tables_dir: str, preset: str | mdl.Preset) -> RunPaths:
     """Paths of a finished run of the preset, running it first when there is none."""
-    paths = run_paths(spark, tables_dir, preset_name)
-    if not is_finished(spark, paths):
-        run_preset(spark, tables_dir, preset_name)
-    return paths
+    return tuned_runs(spark, tables_dir, [mdl.preset(preset) if isinstance(preset, str) else preset])[0]
 
 
-def finished_result(paths: RunPaths) -> RunResult | None:
+def result_made_here(paths: RunPaths) -> RunResult | None:
     """The in-memory result of a run made by this process, if any."""
-    return _FINISHED.get(paths.root)
+    return _MADE_HERE.get(paths.root)
 
 
 def read_output(spark: SparkSession, paths: RunPaths, name: str) -> DataFrame:

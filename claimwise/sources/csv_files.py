@@ -3,7 +3,9 @@
 The writer and the reader share one set of options chosen for exact round
 trips: white space around values is kept, quotes are escaped by doubling
 (RFC 4180), an empty string is written quoted (Spark's default) while a null
-is written as an empty field, and NaN is written as ``NaN``.
+is written as an empty field, NaN is written as ``NaN``, and line breaks inside
+values are kept. A file with such values can only be read from its start, so the
+writer bounds the rows of a part file and reading stays parallel over the parts.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from claimwise.spec import FeatureSpec
+
 ROUND_TRIP_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -20,12 +24,14 @@ ROUND_TRIP_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
-# Nulls are written as empty unquoted fields. When reading, the null marker is
-# a NUL character, which text never holds alone, so an unquoted empty field
-# still reads as null while a quoted empty field reads as an empty string.
+ROWS_PER_PART = 500_000
+# Nulls are written as empty unquoted fields. The reader puts its null marker in
+# their place, while a quoted empty field reads as an empty string; the marker is
+# therefore a text that no value equals.
 WRITE_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": ""}
-READ_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "\u0000"}
+READ_OPTIONS = {**ROUND_TRIP_OPTIONS, "multiLine": "true", "nullValue": "\u0000no value\u0000"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
@@ -38,7 +44,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     one file.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    rows_per_part = 0 if single_file else ROWS_PER_PART
+    out.write.mode(mode).options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_part).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -49,3 +56,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def read_claims_csv(spark: SparkSession, path: str, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """Claims from headed CSV: categories as the text they are, other types as their values suggest.
+
+    An empty field is null here, quoted or not.
+    """
+    reader = spark.read.options(**(READ_OPTIONS | {"nullValue": ""}))
+    inferred = reader.option("inferSchema", "true").csv(path).schema
+    return reader.schema(T.StructType([
+        T.StructField(f.name, T.StringType() if spec.is_categorical(f.name) else f.dataType) for f in inferred
+    ])).csv(path)

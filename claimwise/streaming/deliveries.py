@@ -32,8 +32,8 @@ from claimwise.sources.tables import CAT_COLUMNS, CONT_COLUMNS
 BATCH = "batch_id"
 
 
-def lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of line rows, oldest drop first."""
+def lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The landing folder as a stream of line rows, oldest drops first, so many drops a micro-batch at most."""
     return (spark.readStream.schema(cf.LINES_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir))

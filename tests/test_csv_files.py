@@ -3,7 +3,7 @@ import math
 
 from pyspark.sql import types as T
 
-from claimwise.sources.csv_files import read_csv, write_csv
+from claimwise.sources.csv_files import read_claims_csv, read_csv, write_csv
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("cat1", T.StringType()),
                        T.StructField("cont1", T.DoubleType())])
@@ -53,3 +53,20 @@ def test_claims_table_round_trip(spark, tiny):
     source = read_table(spark, tiny, "claims_score").select(
         "id", F.array(*CAT_COLUMNS).alias("cats"), F.array(*CONT_COLUMNS).alias("conts"))
     assert bag(queries.csv_sink(spark, tiny)) == bag(source)
+
+
+def test_line_breaks_and_control_characters_survive_over_several_parts(spark, scratch):
+    # Made-up values with every kind of line break, also at the ends of a value.
+    texts = ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "end\r\n", "\u0000", '"\n"', ",\n,", None, ""]
+    df = spark.createDataFrame([(i, t, float(i)) for i, t in enumerate(texts * 3)], SCHEMA).repartition(3)
+    write_csv(df, f"{scratch}/breaks")
+    assert len(glob.glob(f"{scratch}/breaks/part-*")) == 3
+    back = {r.id: r.cat1 for r in read_csv(spark, f"{scratch}/breaks", SCHEMA).collect()}
+    assert back == dict(enumerate(texts * 3))
+
+
+def test_claims_from_csv_keep_categories_as_text(spark, scratch):
+    with open(f"{scratch}/claims.csv", "w", encoding="utf-8") as out:
+        out.write('id,cat1,cont1,loss\n1,01,0.5,100\n2,"",0.25,200\n3,,1,300\n')
+    rows = read_claims_csv(spark, f"{scratch}/claims.csv").orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "01", 0.5, 100), (2, None, 0.25, 200), (3, None, 1.0, 300)]

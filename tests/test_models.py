@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -94,7 +96,8 @@ def test_cross_validation_scores_every_fold(spark):
     a, b, y = two_flag_rows(300)
     df = frame(spark, a, b, y).withColumn("fold", F.pmod(F.monotonically_increasing_id(), F.lit(3)).cast("int"))
     preset = Preset("linear", {}, [("regParam", [0.0, 10.0])])
-    result = tuning.grid_search(preset, df.cache(), num_folds=3, parallelism=2)
+    with ThreadPoolExecutor(2) as fits:
+        result = tuning.grid_search(preset, df.cache(), num_folds=3, fits=fits)
     assert len(result.fold_scores) == 6
     for ci in range(2):
         assert sum(n for c, _, n, _ in result.fold_scores if c == ci) == 300
