@@ -53,8 +53,8 @@ class WordTokenizer:
             pass
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [word for word in set(words) if word not in self.known]
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
+        new = list({word for word in words if word not in self.known})
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)  # ids only, no character offsets
         fresh = {word: np.array(one.ids, dtype="<u4").tobytes() for word, one in zip(new, found)}
         if len(words) == 1:  # a whole text or a single word: not worth remembering when long
             return fresh[words[0]]
