@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-REMEMBERED = 300_000
-IN_STEP = 20
+REMEMBERED = 1_000_000
+IN_STEP = (7, 10, 14, 20)
 NEVER = 1 << 40
 _MASK = (1 << 64) - 1
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -195,11 +195,13 @@ class DropoutEncoder:
                 for end, count, plain, word, variant in zip(ends.tolist(), counts.tolist(), known.tolist(), words, variants)]
 
     def _learn(self, pairs: set[tuple[str, int]]) -> None:
-        short = [pair for pair in pairs if len(pair[0]) <= IN_STEP]
-        if short:
+        for above, longest in zip((0, *IN_STEP), IN_STEP):  # words of like length, so that little padding is worked on
+            short = [pair for pair in pairs if above < len(pair[0]) <= longest]
+            if not short:
+                continue
             words, variants = [word for word, _ in short], np.array([variant for _, variant in short], dtype=np.int64)
             self.known.update(zip(short, self.cut_in_step(words, variants)))
-        self.known.update((pair, self._ids(*pair)) for pair in pairs if len(pair[0]) > IN_STEP)
+        self.known.update((pair, self._ids(*pair)) for pair in pairs if len(pair[0]) > IN_STEP[-1])
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """``encode`` for many texts: words not met before are cut together."""
