@@ -1,232 +1,68 @@
-"""SentencePiece segmentation with merges dropped by a keyed hash.
+"""SentencePiece segmentation with merges dropped at random, repeatably.
 
-Byte-pair merges are applied in order of rank from an agenda. When a candidate
-merge comes up, a hash of the key, the word's variant and the merge itself
-decides whether it is skipped for good. So a text is cut differently under
-different keys, the same key always gives the same ids, and every segmentation
+Byte-pair merges are applied in order of rank from an agenda. Whenever a
+candidate merge comes up, a draw of its own decides whether it is skipped for
+good, so every occurrence of a word can be cut differently. The draws of a
+document are seeded by the key, its id and its text: the same key always gives
+the same ids, wherever the document is processed, and every segmentation
 decodes to the text it came from. Characters the vocabulary lacks become byte
 pieces.
-
-Each word of a text is dealt one of ``variants`` ways of being cut, by a hash
-of the key, the text and its place. Repeated words then cost a lookup.
 """
 
 from __future__ import annotations
 
-import heapq
-import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SPACE = "▁"
-REMEMBERED = 1_000_000
-IN_STEP = (7, 10, 14, 20)
-NEVER = 1 << 40
-_MASK = (1 << 64) - 1
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-
-
-def keyed(value: int) -> int:
-    """A 64-bit mixing function for small integer keys."""
-    value = (value ^ (value >> 30)) * 0xBF58476D1CE4E5B9 & _MASK
-    value = (value ^ (value >> 27)) * 0x94D049BB133111EB & _MASK
-    return value ^ (value >> 31)
-
-
-def keyed_array(values: np.ndarray) -> np.ndarray:
-    """``keyed`` for many values at once."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
 
-
-class PairTable:
-    """Which neighbouring parts merge, as sorted numbers, for cutting many words in step."""
-
-    def __init__(self, pieces: dict[str, int], ranks: dict[str, int]):
-        self.size = max(pieces.values(), default=0) + 1
-        self.of_char = np.arange(self.size, self.size + 0x110000, dtype=np.int64)  # unknown characters stay apart
-        for piece, number in pieces.items():
-            if len(piece) == 1:
-                self.of_char[ord(piece)] = number
-        pairs = {}
-        for piece, rank in ranks.items():
-            for k in range(1, len(piece)):
-                if piece[:k] in pieces and piece[k:] in pieces:
-                    pairs[pieces[piece[:k]] * self.size + pieces[piece[k:]]] = rank
-        keys = np.array(sorted(pairs), dtype=np.int64)
-        self.keys = np.append(keys, np.iinfo(np.int64).max)
-        self.ranks = np.array([*(pairs[key] for key in keys.tolist()), 0], dtype=np.int64)
-        self.by_rank = np.zeros(len(ranks), dtype=np.int64)
-        for piece, rank in ranks.items():
-            self.by_rank[rank] = pieces[piece]
-
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of the merge of two parts; ``NEVER`` where they do not merge."""
-        known = (left >= 0) & (right >= 0) & (left < self.size) & (right < self.size)
-        wanted = np.where(known, left * self.size + right, -1)
-        at = np.searchsorted(self.keys, wanted)
-        return np.where(self.keys[at] == wanted, self.ranks[at], NEVER)
+SPACE = "▁"
 
 
 @dataclass
 class DropoutEncoder:
     """Vocabulary and settings of one way to encode; a drop share of 0 gives the plain segmentation."""
 
-    pieces: dict[str, int]
-    ranks: dict[str, int]
+    model: SentencePieceProcessor
     names: list[str]
     byte_first: int
     drop: float
     key: int
-    variants: int
-    known: dict[tuple[str, int], bytes] = field(default_factory=dict)
-    table: PairTable | None = None
 
     @classmethod
-    def load(cls, path: str, drop: float, key: int, variants: int) -> DropoutEncoder:
+    def load(cls, path: str, drop: float, key: int) -> DropoutEncoder:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
         names = [model.id_to_piece(k) for k in range(model.get_piece_size())]
-        usable = [k for k in range(len(names)) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
         byte_first = next((k for k in range(len(names)) if model.is_byte(k)), -1)
-        # Merges come in order of score; equal scores in order of id.
-        order = sorted(usable, key=lambda k: (-model.get_score(k), k))
-        return cls({names[k]: k for k in usable}, {names[k]: rank for rank, k in enumerate(order)}, names,
-                   byte_first, drop, key, variants)
-
-    def cut(self, word: str, variant: int) -> list[str]:
-        """Merge the word's characters from the agenda, skipping merges that the hash drops."""
-        parts: list[str | None] = list(word)
-        after = [*range(1, len(parts)), -1]
-        before = list(range(-1, len(parts) - 1))
-        agenda: list[tuple[int, int, str]] = []
-        limit = int(self.drop * 2.0 ** 64)
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right >= 0:
-                merged = parts[left] + parts[right]
-                rank = self.ranks.get(merged)
-                if rank is not None:
-                    heapq.heappush(agenda, (rank, left, merged))
+        return cls(model, names, byte_first, drop, key)
 
-        for k in range(len(parts) - 1):
-            propose(k, k + 1)
-        while agenda:
-            rank, left, merged = heapq.heappop(agenda)
-            right = after[left] if parts[left] is not None else -1
-            if right < 0 or parts[left] + parts[right] != merged:
-                continue  # one of the two has been merged with another part meanwhile
-            if limit and keyed(self.key ^ keyed((variant << 40) + (left << 20) + rank)) < limit:
-                continue
-            parts[left], parts[right] = merged, None
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            propose(before[left], left)
-            propose(left, after[left])
-        return [part for part in parts if part is not None]
-
-    def _ids(self, word: str, variant: int) -> bytes:
-        ids: list[int] = []
-        for part in self.cut(word, variant):
-            if part in self.pieces:
-                ids.append(self.pieces[part])
-            else:
-                ids += [self.byte_first + byte for byte in part.encode()]
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def _table(self) -> PairTable:
-        if self.table is None:
-            self.table = PairTable(self.pieces, self.ranks)
-        return self.table
-
-    def cut_in_step(self, words: list[str], variants: np.ndarray) -> list[bytes]:
-        """Ids of many short words, the same as ``cut`` finds: each step applies every word's next merge."""
-        table, width = self._table(), max(map(len, words))
-        codes = np.frombuffer("".join(word.ljust(width, "\0") for word in words).encode("utf-32-le"), dtype=np.uint32)
-        codes = codes.reshape(len(words), width)
-        filled = np.arange(width) < np.array([len(word) for word in words])[:, None]
-        parts = np.full((len(words), width + 1), -1, dtype=np.int64)
-        parts[:, :-1] = np.where(filled, table.of_char[codes], -1)
-        place = np.broadcast_to(np.arange(width + 1), parts.shape).copy()
-        limit = np.uint64(int(self.drop * 2.0 ** 64))
-
-        def ranks(row: np.ndarray, column: np.ndarray) -> np.ndarray:
-            rank = table.rank(parts[row, column], parts[row, column + 1])
-            if self.drop:
-                merge = (variants[row] << 40) + (place[row, column] << 20) + rank
-                lot = keyed_array(np.uint64(self.key) ^ keyed_array(merge.astype(np.uint64)))
-                rank = np.where(lot < limit, NEVER, rank)
-            return rank
+    def encode(self, text: str | None, name: object = None) -> bytes:
+        """Ids of the whole text as little-endian 32-bit values; none for a null or empty text.
 
-        every = np.arange(len(words))
-        rank = ranks(np.repeat(every, width), np.tile(np.arange(width), len(words))).reshape(len(words), width)
-        busy, columns = every, np.arange(width + 1)
-        while len(busy):
-            left = rank[busy].argmin(axis=1)
-            best = rank[busy, left]
-            busy, left, best = busy[best < NEVER], left[best < NEVER], best[best < NEVER]
-            if not len(busy):
-                break
-            parts[busy, left] = table.by_rank[best]
-            shift = np.minimum(columns + (columns > left[:, None]), width)
-            parts[busy] = np.take_along_axis(parts[busy], shift, axis=1)
-            parts[busy, width] = -1
-            place[busy] = np.take_along_axis(place[busy], shift, axis=1)
-            rank[busy] = np.take_along_axis(rank[busy], np.minimum(shift[:, :-1], width - 1), axis=1)
-            rank[busy, width - 1] = NEVER
-            rank[busy, left] = ranks(busy, left)
-            inner = left > 0
-            rank[busy[inner], left[inner] - 1] = ranks(busy[inner], left[inner] - 1)
-        counts = (parts >= 0).sum(axis=1)
-        flat = parts[parts >= 0]
-        ends = np.cumsum(counts)
-        known = parts.max(axis=1) < table.size
-        raw = flat.astype("<u4").tobytes()
-        return [raw[4 * (end - count):4 * end] if plain else self._ids(word, int(variant))
-                for end, count, plain, word, variant in zip(ends.tolist(), counts.tolist(), known.tolist(), words, variants)]
-
-    def _learn(self, pairs: set[tuple[str, int]]) -> None:
-        for above, longest in zip((0, *IN_STEP), IN_STEP):  # words of like length, so that little padding is worked on
-            short = [pair for pair in pairs if above < len(pair[0]) <= longest]
-            if not short:
-                continue
-            words, variants = [word for word, _ in short], np.array([variant for _, variant in short], dtype=np.int64)
-            self.known.update(zip(short, self.cut_in_step(words, variants)))
-        self.known.update((pair, self._ids(*pair)) for pair in pairs if len(pair[0]) > IN_STEP[-1])
-
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """``encode`` for many texts: words not met before are cut together."""
-        done = []
-        for begin in range(0, len(texts), 200):
-            dealt = [self._deal(text) for text in texts[begin:begin + 200]]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self._learn({pair for pairs in dealt for pair in pairs if pair not in self.known})
-            done += [b"".join(map(self.known.__getitem__, pairs)) for pairs in dealt]
-        return done
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text as little-endian 32-bit values; none for a null or empty text."""
-        return self.encode_all([text])[0]
-
-    def _deal(self, text: str | None) -> list[tuple[str, int]]:
-        """The text's words, each with its way of being cut."""
+        Equal texts of different ``name`` get draws of their own.
+        """
         if not text:
-            return []
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE))
-        start = keyed(self.key ^ zlib.crc32(text.encode()))
-        dealt = ((np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(start))
-                 >> np.uint64(40)) % np.uint64(self.variants if self.drop else 1)
-        return list(zip(words, dealt.tolist()))
+            return b""
+        if not self.drop:
+            return np.array(self.model.encode(text), dtype="<u4").tobytes()
+        from sentencepiece import set_random_generator_seed
+
+        seed = int.from_bytes(blake2b(f"{self.key} {name} {text}".encode(), digest_size=8).digest(), "little")
+        set_random_generator_seed(seed % (2**32 - 1))  # the largest value would mean a seed from the system
+        # The library encodes a list in a new thread, and a thread's draws begin at the seed.
+        ids, = self.model.encode([text], enable_sampling=True, alpha=self.drop, nbest_size=-1, num_threads=1)
+        return np.array(ids, dtype="<u4").tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text that the ids stand for."""
@@ -243,21 +79,21 @@ class DropoutEncoder:
 
 
 @lru_cache(maxsize=4)
-def dropout_encoder(path: str, drop: float, key: int, variants: int) -> DropoutEncoder:
+def dropout_encoder(path: str, drop: float, key: int) -> DropoutEncoder:
     """One encoder per Python process and setting."""
-    return DropoutEncoder.load(path, drop, key, variants)
+    return DropoutEncoder.load(path, drop, key)
 
 
-def encode_pieces(documents: DataFrame, model: str, drop: float = 0.1, key: int = 1, variants: int = 3) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: str, drop: float = 0.1, key: int = 1) -> DataFrame:
     """``doc_id, n_tokens, ids_crc32, ids, lossless`` of every row; ``lossless`` tells whether decoding gives the text.
 
     A text that itself holds the vocabulary's space mark decodes with a space there.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = dropout_encoder(model, drop, key, variants)
+        encoder = dropout_encoder(model, drop, key)
         for batch in batches:
             texts = [text.as_py() or "" for text in batch.column("text")]
-            ids = encoder.encode_all(texts)
+            ids = [encoder.encode(text, name) for text, name in zip(texts, batch.column("doc_id").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(one) // 4 for one in ids], pa.int64()),
                  pa.array([zlib.crc32(one) for one in ids], pa.int64()),
