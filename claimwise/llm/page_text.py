@@ -3,8 +3,10 @@
 Every paragraph gives points for its length and commas to the elements around
 it: all of them to its parent, half to the next one up, a third to the next.
 An element's points are discounted by the share of its text that is link text.
-The element with most points is the article; siblings of it that score close
-to it or read like prose are kept with it.
+The element with most points is in the article. The whole article is the
+``article`` or ``main`` element around it, or else the element around all prose
+of the page. Next to the best element only lists of links are left out, and
+siblings of the article that hold prose or are headings are kept with it.
 
 Elements that never belong to an article (menus, headers, footers, side bars,
 forms, scripts, styles) and those named after notices, adverts or reader
@@ -31,6 +33,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SKIPPED = set("head nav header footer aside form button menu dialog object canvas audio video label fieldset".split())
 BLOCKS = set("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+FRAMES = {"article", "main"}
+TEXTUAL = set("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 CLOSED_BY_BLOCK = {"p"}
 CLOSED_BY_SAME = set("li dt dd tr td th option p".split())
 UNWANTED = re.compile(
@@ -49,6 +53,7 @@ class Element:
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    prose: int = 0
     blocks: list[int] = field(default_factory=list)
     children: list[Element] = field(default_factory=list)
 
@@ -76,6 +81,7 @@ def _tree(html: str) -> tuple[Element, list[str]]:
             while up is not None:
                 up.chars += len(text)
                 up.link_chars += min(link_chars, len(text))
+                up.prose += max(len(text) - link_chars, 0) if prose else 0
                 if prose and level and level <= 3:
                     up.points += points / level
                 elif prose and not level and here.tag not in ("p", "td", "pre"):
@@ -127,15 +133,41 @@ def _tree(html: str) -> tuple[Element, list[str]]:
     return root, texts
 
 
-def _blocks(element: Element) -> list[int]:
-    found, open_elements = [], [element]
+def _around(element: Element) -> Iterator[Element]:
+    """The element and those around it, the innermost first."""
+    up: Element | None = element
+    while up is not None:
+        yield up
+        up = up.parent
+
+
+def _is_links(element: Element) -> bool:
+    return element.tag not in TEXTUAL and element.link_chars > element.chars / 2
+
+
+def _blocks(element: Element, best: Element) -> list[int]:
+    """All blocks in the element but those of link lists; of ``best`` every block."""
+    found, open_elements, path = [], [(element, False)], {id(up) for up in _around(best)}
     while open_elements:
-        one = open_elements.pop()
-        found += one.blocks
-        open_elements += one.children
+        one, inside = open_elements.pop()
+        inside = inside or one is best
+        if inside or id(one) in path or not _is_links(one):
+            found += one.blocks
+            open_elements += [(child, inside) for child in one.children]
     return found
 
 
+def _whole(best: Element) -> Element:
+    """The article that the best element is a part of."""
+    whole, framed = best, False
+    for up in _around(best):
+        if up.tag in FRAMES:
+            whole, framed = up, True
+        elif not framed and sum(child.prose > 0 and not _is_links(child) for child in up.children) > 1:
+            whole = up
+    return whole
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there is none."""
     root, texts = _tree(html or "")
@@ -145,14 +177,11 @@ def main_text(html: str | None) -> str:
         if one.worth() > best.worth() or one.worth() == best.worth() and one.worth() > 0 and one.parent is best:
             best = one
         open_elements += one.children
-    kept = _blocks(best)
-    for sibling in best.parent.children if best.parent else []:
-        if sibling is best or not sibling.chars:
-            continue
-        share = sibling.link_chars / sibling.chars
-        if sibling.worth() >= max(5, best.worth() / 5) or (
-                sibling.tag in ("p", "h1", "h2", "pre", "blockquote") and share < 0.25):
-            kept += _blocks(sibling)
+    whole = _whole(best)
+    kept = _blocks(whole, best)
+    for sibling in whole.parent.children if whole.parent else []:
+        if sibling is not whole and (sibling.prose or sibling.tag in TEXTUAL) and sibling.link_chars <= sibling.chars / 2:
+            kept += _blocks(sibling, best)
     return "\n\n".join(texts[k] for k in sorted(kept))
 
 
