@@ -10,7 +10,8 @@ siblings of the article that hold prose or are headings are kept with it.
 
 Elements that never belong to an article (menus, headers, footers, side bars,
 forms, scripts, styles) and those named after notices, adverts or reader
-comments are left out before scoring.
+comments are left out before scoring. That is decided once the whole tree is
+known, as page layouts also put such names and tags around the article itself.
 """
 
 from __future__ import annotations
@@ -41,6 +42,13 @@ UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal"
     r"|comments?|replies|disqus|respond|side-?bar|nav\w*|menu|breadcrumbs?|footer|header|masthead|social|share|sharing"
     r"|related|recommend\w*|widget|pager|pagination|toolbar|login|signup|search|gdpr|alert)(?:$|[\s_-])", re.I)
+# Names that tell how the page around an element is laid out, not what is in it.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:(?:has|with|without|no)[-_]|elementor)\S*", re.I)
+# Names of what others than the author add to a page; the other unwanted names also occur on parts of articles.
+ADDED = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|newsletter|subscribe|comments?|replies|disqus"
+    r"|respond|side-?bar|related|recommend\w*|gdpr)(?:$|[\s_-])", re.I)
+WANTED, DOUBTFUL, NAMED, TAGGED = range(4)
 
 
 @dataclass
@@ -49,7 +57,8 @@ class Element:
 
     tag: str
     parent: Element | None
-    skipped: bool = False
+    mark: int = WANTED
+    skipped: int = WANTED
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -61,10 +70,38 @@ class Element:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
-def _tree(html: str) -> tuple[Element, list[str]]:
-    """The element tree and all text blocks outside skipped elements."""
+@dataclass
+class Block:
+    """A run of text between two tags that start or end a block."""
+
+    text: str
+    element: Element
+    link_chars: int
+    prose: int
+
+
+def _around(element: Element) -> Iterator[Element]:
+    """The element and those around it, the innermost first."""
+    up: Element | None = element
+    while up is not None:
+        yield up
+        up = up.parent
+
+
+def _mark(tag: str, names: str) -> int:
+    """Whether an element looks unwanted, and by what."""
+    if tag in SKIPPED and tag not in ("form", "fieldset", "label"):
+        return TAGGED
+    names = LAYOUT_NAMES.sub("", names) if tag not in ("html", "body", "article", "main") else ""
+    if names and UNWANTED.search(names):
+        return NAMED if ADDED.search(names) else DOUBTFUL
+    return DOUBTFUL if tag in SKIPPED else WANTED
+
+
+def _tree(html: str) -> tuple[list[Element], list[Block]]:
+    """All elements, each after the one around it, and all text blocks."""
     root = here = Element("", None)
-    texts: list[str] = []
+    elements, blocks = [root], []
     run: list[str] = []
     links, link_chars, at = 0, 0, 0
 
@@ -73,25 +110,14 @@ def _tree(html: str) -> tuple[Element, list[str]]:
         text = _SPACE.sub(" ", "".join(run)).strip() if run else ""
         run.clear()
         if text:
-            points = 1 + text.count(",") + text.count("、") + min(len(text) // 100, 3)
-            prose = here.tag in ("p", "pre", "td", "blockquote") or len(text) >= 80
-            texts.append(text)
-            here.blocks.append(len(texts) - 1)
-            up, level = here, 0
-            while up is not None:
-                up.chars += len(text)
-                up.link_chars += min(link_chars, len(text))
-                up.prose += max(len(text) - link_chars, 0) if prose else 0
-                if prose and level and level <= 3:
-                    up.points += points / level
-                elif prose and not level and here.tag not in ("p", "td", "pre"):
-                    up.points += points
-                up, level = up.parent, level + 1
+            linked = min(link_chars, len(text))
+            prose = len(text) - linked if here.tag in ("p", "pre", "td", "blockquote") or len(text) >= 80 else 0
+            blocks.append(Block(text, here, linked, prose))
         link_chars = 0
 
     def add(raw: str) -> None:
         nonlocal link_chars
-        if raw and not here.skipped:
+        if raw:
             text = unescape(raw) if "&" in raw else raw
             run.append(text)
             if links:
@@ -124,21 +150,72 @@ def _tree(html: str) -> tuple[Element, list[str]]:
                 close(here.tag)
             if tag in VOID:
                 continue
+            if tag == "body":
+                close("head")
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4])) if found[4] else ""
-            unwanted = tag in SKIPPED or bool(names and tag not in ("html", "body", "article", "main") and UNWANTED.search(names))
-            here = Element(tag, here, here.skipped or unwanted)
+            here = Element(tag, here, _mark(tag, names))
             here.parent.children.append(here)
+            elements.append(here)
     add(html[at:])
     close_block()
-    return root, texts
+    return elements, blocks
 
 
-def _around(element: Element) -> Iterator[Element]:
-    """The element and those around it, the innermost first."""
-    up: Element | None = element
-    while up is not None:
-        yield up
-        up = up.parent
+def _skip(elements: list[Element], blocks: list[Block]) -> int:
+    """Pass marks on to the elements inside; the amount of prose that stays."""
+    for one in elements:
+        one.skipped = max(one.mark, one.parent.skipped) if one.parent else one.mark
+    return sum(block.prose for block in blocks if not block.element.skipped)
+
+
+def _choose(elements: list[Element], blocks: list[Block]) -> None:
+    """Skip unwanted elements, but none that the article is in."""
+    free = _skip(elements, blocks)
+    lost = [block for block in blocks if block.element.skipped and block.prose]
+    if not lost:
+        return
+    held: dict[int, int] = {}
+    for block in blocks:
+        for up in _around(block.element):
+            held[id(up)] = held.get(id(up), 0) + block.prose
+    # Doubtful marks say nothing if most of the text is under them: that of article and main elements, if there are any.
+    framed = {id(block.element) for block in blocks if block.prose and any(up.tag in FRAMES for up in _around(block.element))}
+    scope = [block for block in blocks if block.prose and (not framed or id(block.element) in framed)]
+    doubtful = [block for block in scope if block.element.skipped == DOUBTFUL]
+    if sum(block.prose for block in doubtful) > sum(block.prose for block in scope if not block.element.skipped):
+        for block in doubtful:
+            for up in _around(block.element):
+                up.mark = WANTED
+        free = _skip(elements, blocks)
+    # Other marks do not count around a main element, nor around the longest article or a headline with most of the text.
+    articles = [one for one in elements if one.tag == "article"]
+    longest = max(articles, key=lambda one: held.get(id(one), 0), default=None)
+    for one in elements:
+        if one.skipped and (one.tag in ("main", "h1") or one is longest):
+            for up in _around(one):
+                amount = held.get(id(one if one is longest else up), 0)
+                if one.tag == "main" or amount > free and (one is longest or up.mark < TAGGED):
+                    up.mark = WANTED
+    _skip(elements, blocks)
+
+
+def _score(blocks: list[Block]) -> None:
+    """Give every block's points to the elements around it."""
+    for k, block in enumerate(blocks):
+        here, text = block.element, block.text
+        if here.skipped:
+            continue
+        here.blocks.append(k)
+        points = 1 + text.count(",") + text.count("、") + min(len(text) // 100, 3)
+        prose = here.tag in ("p", "pre", "td", "blockquote") or len(text) >= 80
+        for level, up in enumerate(_around(here)):
+            up.chars += len(text)
+            up.link_chars += block.link_chars
+            up.prose += block.prose
+            if prose and level and level <= 3:
+                up.points += points / level
+            elif prose and not level and here.tag not in ("p", "td", "pre"):
+                up.points += points
 
 
 def _is_links(element: Element) -> bool:
@@ -170,8 +247,10 @@ def _whole(best: Element) -> Element:
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there is none."""
-    root, texts = _tree(html or "")
-    best, open_elements = root, [root]
+    elements, blocks = _tree(html or "")
+    _choose(elements, blocks)
+    _score(blocks)
+    best, open_elements = elements[0], elements[:1]
     while open_elements:
         one = open_elements.pop()
         if one.worth() > best.worth() or one.worth() == best.worth() and one.worth() > 0 and one.parent is best:
@@ -182,7 +261,7 @@ def main_text(html: str | None) -> str:
     for sibling in whole.parent.children if whole.parent else []:
         if sibling is not whole and (sibling.prose or sibling.tag in TEXTUAL) and sibling.link_chars <= sibling.chars / 2:
             kept += _blocks(sibling, best)
-    return "\n\n".join(texts[k] for k in sorted(kept))
+    return "\n\n".join(blocks[k].text for k in sorted(kept))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
