@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -215,26 +216,38 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 6, steps: int = 20,
     return ToxicityModel(state["vectors"] @ state["softmax"], float(state["bias"][0]))
 
 
-def careful_cut(values: np.ndarray, toxic: np.ndarray) -> float:
-    """The value with the least error, where flagging a clean text counts four times as much as missing a toxic one."""
-    order = np.argsort(values, kind="stable")
-    values, toxic = values[order], toxic[order]
-    right = 4 * np.cumsum(toxic == 0) / max((toxic == 0).sum(), 1) - np.cumsum(toxic == 1) / max((toxic == 1).sum(), 1)
+def careful_cut(values: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The value with the least error, where flagging a clean text counts four times as much as missing a toxic one.
+
+    ``values`` ascend; ``clean`` and ``toxic`` tell how many texts of each kind have the value.
+    """
+    right = 4 * np.cumsum(clean) / max(clean.sum(), 1) - np.cumsum(toxic) / max(toxic.sum(), 1)
     best = np.flatnonzero(right >= right.max() - 1e-12)
     k = int(best[len(best) // 2])
     return float((values[k] + values[min(k + 1, len(values) - 1)]) / 2)
 
 
-def fit_and_place(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Train on three quarters of the texts and let the rest decide where toxic begins."""
-    spare = np.zeros(len(texts), dtype=bool)
-    for value in (0, 1):
-        spare[np.flatnonzero(toxic == value)[::4]] = (toxic == value).sum() >= 40
-    model = train([text for text, held in zip(texts, spare) if not held], toxic[~spare])
-    judges = spare if spare.any() else ~spare
-    worst = model.worst_passages(pa.array([text for text, held in zip(texts, judges) if held], pa.large_string()))
-    model.bias = -careful_cut(worst, toxic[judges])
-    return model
+def judged_cut(model: ToxicityModel, documents: DataFrame, labels: DataFrame, learned: list) -> float:
+    """Where toxic begins, by the worst passages of all labelled documents that were not learned from.
+
+    Long documents have more passages that may look toxic, so documents of
+    every length take part. The driver gets counts per rounded value. If one
+    kind of document was learned from in full, those learned from judge too.
+    """
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.worst_passages(batch.column("text")))],
+                                             ["doc_id", "worst"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
+    spare = ~F.col("doc_id").isin(learned)
+    counts = (documents.select("doc_id", "text").mapInArrow(judged, f"doc_id {kind}, worst double").join(marks, "doc_id")
+              .where(F.col("worst") > float("-inf")).groupBy(F.round("worst", 3).alias("value"))
+              .agg(*(F.count_if((F.col("toxic") == toxic) & among) for among in (spare, F.lit(True)) for toxic in (0, 1)))
+              .orderBy("value").collect())
+    values, *counts = np.array(counts, dtype=np.float64).T
+    return careful_cut(values, *(counts[:2] if counts[0].any() and counts[1].any() else counts[2:]))
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
@@ -242,7 +255,8 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, usable: Column |
     """Learn from at most ``max_rows`` toxic and twice as many clean labelled documents.
 
     Learning uses labelled documents of at most ``max_chars`` characters, which
-    bounds what the driver holds; scoring reads texts of any length in full.
+    bounds what the driver holds. A quarter of them is left out, to judge with
+    all other labelled documents, of any length, where toxic begins.
     Without labelled documents of both kinds no document is toxic.
     """
     met = F.lit(True) if usable is None else usable
@@ -252,12 +266,18 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, usable: Column |
             for row in labelled_sample(short, known, "toxic", share * max_rows, met & (F.col("toxic") == toxic)).collect()]
     rows.sort(key=lambda row: (row["label"], row["doc_id"], row["text"]))
     texts, toxic = [row["text"] for row in rows], np.array([row["label"] for row in rows])
+    ids = [row["doc_id"] for row in rows]
     has_words = np.array([bool(len(fold(block).starts)) for text in texts
                           for block in tb.blocks(pa.array([text or " "]))], dtype=bool)
-    texts, toxic = [text for text, kept in zip(texts, has_words) if kept], toxic[has_words]
+    texts, ids, toxic = list(compress(texts, has_words)), list(compress(ids, has_words)), toxic[has_words]
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), -30.0)
-    return fit_and_place(texts, toxic)
+    learned = np.ones(len(texts), dtype=bool)
+    for value in (0, 1):
+        learned[np.flatnonzero(toxic == value)[::4]] = (toxic == value).sum() < 40
+    model = train(list(compress(texts, learned)), toxic[learned])
+    model.bias = -judged_cut(model, documents.where(met), labels, list(compress(ids, learned)))
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
