@@ -20,6 +20,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _NEWLINE = np.zeros(256, dtype=bool)
 _NEWLINE[10] = True
+# ASCII characters other than letters and digits.
+_NO_TERM = np.zeros(256, dtype=bool)
+_NO_TERM[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
 # One random 64-bit value per byte; the second table gives A-Z the values of a-z.
 _BYTE_VALUE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
@@ -115,6 +118,11 @@ def words(block: Block, fold_case: bool = False) -> Tokens:
     return _tokens(block, _SPACE, _FOLDED_VALUE if fold_case else _BYTE_VALUE)
 
 
+def terms(block: Block) -> Tokens:
+    """Maximal runs of letters, digits and characters outside ASCII in each text of the block, A-Z folded to a-z."""
+    return _tokens(block, _NO_TERM, _FOLDED_VALUE)
+
+
 def lines(block: Block) -> Tokens:
     """Non-empty lines of each text of the block, white space included."""
     return _tokens(block, _NEWLINE, _BYTE_VALUE)
