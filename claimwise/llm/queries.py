@@ -17,6 +17,7 @@ from claimwise.llm.packing import pack_documents
 from claimwise.llm.page_text import extract_pages
 from claimwise.llm.piece_dropout import encode_pieces
 from claimwise.llm.repeated_lines import drop_repeated_lines
+from claimwise.llm.repeated_passages import drop_repeated_passages
 from claimwise.session import fresh_workspace
 from claimwise.sources.tables import read_table
 
@@ -99,3 +100,10 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to find benchmark text in a corpus."""
     return search_documents(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed per document because an earlier one holds the passage, with the digest of what is left."""
+    kept = drop_repeated_passages(corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("document.doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
