@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from claimwise.llm import text_blocks as tb
 from claimwise.llm.staging import staged
 
-ROUNDS = 3
+ROUNDS = 2
 BLOCK_BYTES = 1 << 22
 SLOTS = 1 << 20             # names are counted by slots of their hash
 FREQUENT_SHARE = 1 / (1 << 17)
@@ -302,7 +302,7 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, texts = [], [], []
-            for text, lost in zip(batch.column("text"), batch.column("spans")):
+            for text, lost in zip(batch.column("document").field("text"), batch.column("spans")):
                 words = (text.as_py() or "").encode().split()
                 counts.append(len(words))
                 if lost.is_valid:
@@ -317,6 +317,6 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
                 [batch.column("document"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.binary()).cast(pa.string())], ["document", "n_words", "n_removed", "kept_text"])
 
-    whole = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), body.alias("body"), "text")
+    whole = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), body.alias("body"))
     schema = f"document {whole.schema['document'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
-    return whole.join(spans, ["id", "body"], "left").select("document", "text", "spans").mapInArrow(kept, schema)
+    return whole.join(spans, ["id", "body"], "left").select("document", "spans").mapInArrow(kept, schema)
