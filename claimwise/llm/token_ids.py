@@ -3,7 +3,8 @@
 A tokenizer splits a text into pieces before it merges anything, and a piece
 never reaches from one word into the white space after it. So a text's ids are
 those of its words, each with the white space before it, in a row; most words
-come up again and again. Texts that hold white space other than spaces and
+come up again and again. The name of a special token, as in ``<|endoftext|>``,
+gives that token's id, as the tokenizer itself has it. Texts that hold white space other than spaces and
 line feeds go to the tokenizer whole.
 """
 
@@ -16,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000  # words; the rest are mostly rare, and a change of language starts anew
 _RUNS = re.compile(r"[ \n]*[^ \n]+|[ \n]+\Z")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
@@ -39,9 +40,9 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.words = words
         self.known: dict[str, bytes] = {}
+        self.missed = 0
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -51,13 +52,16 @@ class WordTokenizer:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             pass
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         new = list({word for word in words if word not in self.known})
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)  # ids only, no character offsets
         fresh = {word: np.array(one.ids, dtype="<u4").tobytes() for word, one in zip(new, found)}
         if len(words) == 1:  # a whole text or a single word: not worth remembering when long
             return fresh[words[0]]
+        if len(self.known) > REMEMBERED:
+            self.missed += len(new)
+            if self.missed < 8 * REMEMBERED:
+                return b"".join([fresh[word] if word in fresh else self.known[word] for word in words])
+            self.known, self.missed = {word: self.known[word] for word in words if word in self.known}, 0
         self.known.update(fresh)
         return b"".join(map(self.known.__getitem__, words))
 
