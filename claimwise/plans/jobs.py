@@ -70,15 +70,19 @@ class RunResult:
     predictions: DataFrame
 
 
-# Rows per partition of the model input unless the session sets ROWS_SETTING. Each
-# partition of a tree fit keeps its own histograms, so few large partitions are
-# cheaper as long as one (about 1 KB a row) fits a task's memory.
-ROWS_PER_PARTITION = 5_000
+# Rows per partition of the model input. Each partition of a tree fit keeps its own
+# histograms, so few large partitions are cheaper as long as one (about 1 KB a row) fits
+# a task's memory; small tables get small ones, so that a fit uses several cores. The
+# number depends on the table alone, never on the cluster, as it decides which rows a
+# tree learner samples together.
+FEWEST_ROWS, MOST_ROWS, USUAL_PARTITIONS = 5_000, 200_000, 200
 ROWS_SETTING = "spark.claimwise.rowsPerPartition"
 
 
-def rows_per_partition(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_PARTITION)))
+def input_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions of a model input of so many rows; a session may set the rows per partition itself."""
+    usual = min(max(FEWEST_ROWS, rows // USUAL_PARTITIONS), MOST_ROWS)
+    return -(-rows // int(spark.conf.get(ROWS_SETTING, None) or usual))
 
 
 def dealt_by_id(encoded: DataFrame, partitions: int, id_col: str = "id") -> DataFrame:
@@ -97,8 +101,7 @@ def encoded_labeled(prepared: PreparedClaims, rows: int) -> DataFrame:
         raise NoTrainingRowsError("there are no complete labeled rows to fit a model on")
     spec = prepared.spec
     encoded = prepared.encode(prepared.labeled).select(spec.id_col, "label", "split", "fold", "features")
-    partitions = -(-rows // rows_per_partition(encoded.sparkSession))
-    return materialize(dealt_by_id(encoded, partitions, spec.id_col))
+    return materialize(dealt_by_id(encoded, input_partitions(encoded.sparkSession, rows), spec.id_col))
 
 
 class NoTrainingRowsError(ValueError):

@@ -1,38 +1,37 @@
 """Tuned runs kept on disk, so that later steps and later sessions reuse them.
 
-Tuning is the expensive step. Every run of a preset over a table folder is
-written to a folder of its own. Once all of its outputs are there, one row in
-the preset's list of finished runs makes it the current run; a run that was
-stopped is never listed and leaves the earlier one whole. A run counts only
-for the table files it was tuned on: changed tables lead to a new run.
-
-Runs live in the folder named by the setting ``spark.claimwise.runs.dir``,
-where other sessions find them, or else in the session's checkpoint folder.
-Old runs stay until their owner removes them.
+Tuning is the expensive step. Every run of a preset over a table folder is an
+edition of its own: it becomes the current run once all of its outputs are
+there, a stopped run leaves the earlier one whole, and the next run replaces
+what it left behind. A run counts only for the table files it was tuned on:
+changed tables lead to a new run.
+
+Runs live in the folder named by the setting ``spark.claimwise.runs.dir``, or
+else in ``claimwise/runs`` below ``spark.checkpoint.dir``, where later sessions
+find them too. Old runs stay until their owner removes them.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from claimwise.operators import models as mdl
 from claimwise.plans import jobs
+from claimwise.plans.editions import Editions
 from claimwise.plans.jobs import RunPaths, RunResult
-from claimwise.session import digest, workspace
+from claimwise.session import digest, kept_workspace
 from claimwise.sources.tables import LABELED, SCORING, read_table, table_path, validate_schema
 
 RUNS_SETTING = "spark.claimwise.runs.dir"
 _MADE_HERE: dict[str, RunResult] = {}
 
 
-def _runs_folder(spark: SparkSession, tables_dir: str, preset: mdl.Preset) -> str:
-    root = spark.conf.get(RUNS_SETTING, None) or workspace(spark, "runs")
-    return f"{root.rstrip('/')}/{preset.name}-{digest(tables_dir.rstrip('/'), repr(preset))}"
+def _editions(spark: SparkSession, tables_dir: str, preset: mdl.Preset) -> Editions:
+    root = spark.conf.get(RUNS_SETTING, None) or kept_workspace(spark, "runs")
+    return Editions(spark, f"{root.rstrip('/')}/{preset.name}-{digest(tables_dir.rstrip('/'), repr(preset))}")
 
 
 def tables_version(spark: SparkSession, tables_dir: str) -> str:
@@ -40,19 +39,13 @@ def tables_version(spark: SparkSession, tables_dir: str) -> str:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load([table_path(tables_dir, LABELED), table_path(tables_dir, SCORING)]))
     found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{found[0]}-{found[1]}-{jobs.rows_per_partition(spark)}"
+    return f"{found[0]}-{found[1]}-{spark.conf.get(jobs.ROWS_SETTING, None)}"
 
 
 def current_run(spark: SparkSession, tables_dir: str, preset: mdl.Preset) -> RunPaths | None:
     """The newest finished run of the preset on the tables as they are now."""
-    folder = _runs_folder(spark, tables_dir, preset)
-    try:
-        finished = spark.read.parquet(f"{folder}/finished")
-    except AnalysisException:
-        return None
-    newest = (finished.filter(F.col("tables") == tables_version(spark, tables_dir))
-              .agg(F.max_by("run", "finished_at")).first()[0])
-    return None if newest is None else RunPaths(f"{folder}/{newest}")
+    found = _editions(spark, tables_dir, preset).current(tables_version(spark, tables_dir))
+    return None if found is None else RunPaths(found)
 
 
 def run_presets(spark: SparkSession, tables_dir: str, presets: list[mdl.Preset]) -> list[RunResult]:
@@ -63,11 +56,14 @@ def run_presets(spark: SparkSession, tables_dir: str, presets: list[mdl.Preset])
     given = jobs.model_input(labeled, scoring, presets)
 
     def run(preset: mdl.Preset) -> RunResult:
-        folder, name = _runs_folder(spark, tables_dir, preset), uuid.uuid4().hex
-        result = jobs.run_on(spark, given, preset, f"{folder}/{name}", fits)
-        (spark.createDataFrame([(name, version)], "run string, tables string")
-         .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(f"{folder}/finished"))
-        _MADE_HERE[result.paths.root] = result
+        editions = _editions(spark, tables_dir, preset)
+        path = editions.begin(version)
+        try:
+            result = jobs.run_on(spark, given, preset, path, fits)
+            editions.finish(path, version)
+        finally:
+            editions.leave(path)
+        _MADE_HERE[path] = result
         return result
 
     try:

@@ -40,6 +40,12 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "claimwise", *parts])
 
 
+def kept_workspace(spark: SparkSession, *parts: str) -> str:
+    """A path that later sessions with the same ``spark.checkpoint.dir`` find again."""
+    root = spark.sparkContext.getConf().get(_CONF, None) or spark.conf.get(_CONF, None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "claimwise", *parts])
+
+
 def fresh_workspace(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return workspace(spark, f"{name}-{uuid.uuid4().hex[:12]}")

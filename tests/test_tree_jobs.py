@@ -74,7 +74,8 @@ def test_runs_are_reused_until_the_tables_change(spark, tiny, small_presets, scr
         spark.conf.unset(runs.RUNS_SETTING)
 
 
-def test_a_stopped_rerun_leaves_the_finished_run_current(spark, tiny, small_presets, monkeypatch):
+def test_a_rerun_replaces_what_a_stopped_run_left(spark, tiny, small_presets, monkeypatch, scratch):
+    monkeypatch.setattr(runs, "kept_workspace", lambda *_: scratch)
     forest = SMALL_TREES["random_forest"]
     before = runs.tuned_run(spark, tiny, forest)
 
@@ -85,6 +86,16 @@ def test_a_stopped_rerun_leaves_the_finished_run_current(spark, tiny, small_pres
     with pytest.raises(KeyboardInterrupt):
         runs.run_presets(spark, tiny, [forest])
     assert runs.tuned_run(spark, tiny, forest) == before
+    monkeypatch.undo()
+    monkeypatch.setattr(runs, "kept_workspace", lambda *_: scratch)
+    after = runs.run_presets(spark, tiny, [forest])[0].paths
+    assert runs.tuned_run(spark, tiny, forest) == after != before
+    folders = [name for name in os.listdir(os.path.dirname(before.root)) if name != "log"]
+    assert sorted(folders) == sorted(os.path.basename(paths.root) for paths in (before, after))
+
+
+def test_partitions_follow_the_table_alone(spark):
+    assert [jobs.input_partitions(spark, rows) for rows in (1, 5_000, 33_000, 10**7, 10**10)] == [1, 1, 7, 200, 50_000]
 
 
 FOREST = """
