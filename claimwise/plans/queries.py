@@ -23,6 +23,7 @@ from claimwise.operators import inspection as ins
 from claimwise.operators import models as mdl
 from claimwise.operators import prepare as prep
 from claimwise.operators import profile as pf
+from claimwise.operators import target_means as tm
 from claimwise.operators import vocabulary as voc
 from claimwise.operators.features import (PreparedClaims, exclusion_rows, features_array, prepare_claims,
                                           projection_rows)
@@ -330,6 +331,19 @@ def category_encode_keep(spark: SparkSession, d: str) -> DataFrame:
     return s.select(F.col("id").cast("bigint"), sc.alias("codes"))
 
 
+def excluded_category_encode(spark: SparkSession, d: str) -> DataFrame:
+    """The excluded columns' values of every complete row with their mean losses, the row's own fold left out."""
+    labeled = prep.with_fold(prep.clean_labeled(_train(spark, d), SPEC))
+    columns = [c for c in labeled.columns if SPEC.is_excluded(c)]
+    means = materialize(tm.value_means(labeled, columns, prep.NUM_FOLDS))
+    train = labeled.select(F.lit("train").alias("source"), F.col("id").cast("bigint"), "fold", "label", *columns)
+    score = prep.clean_scoring(_score(spark, d)).select(
+        F.lit("score").alias("source"), F.col("id").cast("bigint"), F.lit(None).cast("int").alias("fold"),
+        F.lit(None).cast("double").alias("label"), *columns)
+    encoded = tm.with_means(train.unionByName(score), means, columns, prep.NUM_FOLDS)
+    return encoded.select("source", "id", "fold", "label", F.array(*columns).alias("values"), "means")
+
+
 def feature_assemble(spark: SparkSession, d: str) -> DataFrame:
     """Feature vector of every complete row of both tables, as an array."""
     p = _prepared(spark, d)
@@ -462,6 +476,14 @@ def feature_importance(spark: SparkSession, d: str) -> DataFrame:
     return runs.read_output(spark, runs.tuned_run(spark, d, mdl.GBT), "importances")
 
 
+def permutation_importance(spark: SparkSession, d: str, preset: str = mdl.LINEAR) -> DataFrame:
+    """How much a tuned model's validation error grows when each feature is scrambled; works for every preset."""
+    scored, _ = _scored_labeled(spark, d, preset)
+    model = PipelineModel.load(runs.tuned_run(spark, d, preset).model)
+    return ins.permutation_importance(model.stages[-1], scored.filter(F.col("split") == prep.VALIDATION),
+                                      SPEC.feature_columns(_score(spark, d).columns), prep.SPLIT_SEED)
+
+
 def run_report(spark: SparkSession, d: str) -> DataFrame:
     """The long report of the tuned linear run."""
     return runs.read_output(spark, runs.tuned_run(spark, d, mdl.LINEAR), "report")
