@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.metrics import regression_metrics
+from claimwise.session import materialize
+from claimwise.sources import claim_files as cf
+from claimwise.sources.tables import CAT_COLUMNS, CONT_COLUMNS
 
 
 def split_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
@@ -30,3 +34,11 @@ def error_by_category(scored: DataFrame, columns: list[str], label: str = "label
                  F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"),
                  F.avg("_err").alias("mean_residual")))
 
+
+def errors_by_export(model: PipelineModel, parsed: DataFrame) -> DataFrame:
+    """(export_date, rows and five metrics) over complete accepted lines of labeled files."""
+    rows = materialize(cf.complete_rows(cf.accepted(parsed).filter(F.col("kind") == "labeled")))
+    keyed = rows.select(cf.export_date(F.col("file_name")).alias("export_date"), F.col("loss").alias("label"),
+                        *[F.col("cats").getItem(i).alias(c) for i, c in enumerate(CAT_COLUMNS)],
+                        *[F.col("conts").getItem(i).alias(c) for i, c in enumerate(CONT_COLUMNS)])
+    return regression_metrics(model.transform(keyed), by=["export_date"])

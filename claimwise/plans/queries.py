@@ -20,6 +20,7 @@ from claimwise.operators import deliveries as dl
 from claimwise.operators import distributions as dist
 from claimwise.operators import evaluation as ev
 from claimwise.operators import inspection as ins
+from claimwise.operators import linear_path as lp
 from claimwise.operators import models as mdl
 from claimwise.operators import prepare as prep
 from claimwise.operators import profile as pf
@@ -29,11 +30,13 @@ from claimwise.operators.features import (PreparedClaims, exclusion_rows, featur
                                           projection_rows)
 from claimwise.plans import jobs
 from claimwise.plans import runs
-from claimwise.session import cache, digest, fresh_workspace, materialize, workspace
+from claimwise.plans import updating as up
+from claimwise.plans.editions import Editions
+from claimwise.session import cache, digest, fresh_workspace, kept_workspace, materialize, workspace
 from claimwise.sources import claim_files as cf
 from claimwise.sources.csv_files import read_csv, write_csv
 from claimwise.sources.tables import (CAT_COLUMNS, CONT_COLUMNS, FILES, LABELED, SCHEMA_REPORT, SCORING,
-                                      expected_columns, read_table, schema_rows, validate_schema)
+                                      read_table, schema_rows, validate_schema)
 from claimwise.spec import FeatureSpec
 from claimwise.streaming.deliveries import score_open_lines
 
@@ -41,6 +44,7 @@ SPEC = FeatureSpec()
 FEATURE_QUANTILES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 LOSS_QUANTILES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999]
 TREE_BIN_LIMIT = 23
+PENALTIES = [1.0, 3.0, 10.0, 30.0, 100.0, 300.0, 1000.0, 3000.0]
 
 
 def _train(spark: SparkSession, d: str) -> DataFrame:
@@ -63,6 +67,10 @@ def _out(spark: SparkSession, d: str, name: str) -> str:
     return workspace(spark, "outputs", f"{name}-{digest(d.rstrip('/'))}")
 
 
+def _editions(spark: SparkSession, d: str, name: str) -> Editions:
+    return Editions(spark, kept_workspace(spark, f"{name}-{digest(d.rstrip('/'))}"))
+
+
 # Files --------------------------------------------------------------------
 
 def file_inventory(spark: SparkSession, d: str) -> DataFrame:
@@ -122,26 +130,39 @@ def delivered_id_overlap(spark: SparkSession, d: str) -> DataFrame:
 
 def retrain_with_deliveries(spark: SparkSession, d: str, preset: str | mdl.Preset = mdl.LINEAR) -> DataFrame:
     """Add accepted labeled file lines to the labeled table, retrain a preset and rescore open claims."""
-    out = _out(spark, d, "retrain")
-    parsed = materialize(cf.parsed_lines(_files(spark, d)))
-    cf.rejected(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    delivered = cf.as_claims_table(cf.accepted(parsed).filter(F.col("kind") == "labeled"), True)
     train, score = _train(spark, d), _score(spark, d)
     validate_schema(train, score)
-    combined = with_delivered(train, delivered)
-    combined.write.mode("overwrite").parquet(f"{out}/labeled")
-    result = jobs.run_workflow(spark, spark.read.parquet(f"{out}/labeled"), score, preset,
-                               f"{out}/run")
+    parsed = materialize(cf.parsed_lines(_files(spark, d)))
+    editions = _editions(spark, d, "retrained")
+    out = editions.begin()
+    try:
+        cf.rejected(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        up.add_deliveries(train, parsed).write.mode("overwrite").parquet(f"{out}/labeled")
+        result = jobs.run_workflow(spark, spark.read.parquet(f"{out}/labeled"), score, preset, f"{out}/run")
+        editions.finish(out)
+    finally:
+        editions.leave(out)
     return result.predictions
 
 
-def with_delivered(claims: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Labeled claims and delivered ones; numbers become doubles, so that no delivered amount is rounded."""
-    numbers = [*CONT_COLUMNS, SPEC.target]
-    columns = [F.col(c).cast("double").alias(c) if c in numbers
-               else F.col(c).cast("bigint" if c == SPEC.id_col else "string").alias(c)
-               for c in expected_columns(True, SPEC)]
-    return claims.select(*columns).unionByName(delivered.select(*columns))
+def merge_deliveries_job(spark: SparkSession, d: str) -> DataFrame:
+    """Both claims tables brought up to date with the delivered files, each delivered claim once in its newest version."""
+    folder = up.publish_merged(_editions(spark, d, "merged-tables"), _train(spark, d), _score(spark, d), _files(spark, d))
+
+    def rows(name: str, loss: F.Column) -> DataFrame:
+        return read_table(spark, folder, name).select(
+            F.lit(name).alias("table_name"), "id", F.array(*CAT_COLUMNS).alias("cats"), F.array(*CONT_COLUMNS).alias("conts"),
+            loss.alias("loss"))
+
+    return rows(LABELED, F.col("loss")).unionByName(rows(SCORING, F.lit(None).cast("double")))
+
+
+def model_refresh_job(spark: SparkSession, d: str, preset: str = mdl.LINEAR) -> DataFrame:
+    """Retrain with delivered claims and keep the better of the tuned and the new model, judged on unseen deliveries."""
+    train, score = _train(spark, d), _score(spark, d)
+    validate_schema(train, score)
+    return up.refresh_model(_editions(spark, d, f"refreshed-{preset}"), train, score, _files(spark, d), preset,
+                            runs.tuned_run(spark, d, preset).model).comparison
 
 
 # Profiles -----------------------------------------------------------------
@@ -442,6 +463,21 @@ def chained_model_fit(spark: SparkSession, d: str) -> DataFrame:
     return jobs.score_claims(chained, p.scoring).select("id", F.col("loss").alias("prediction"))
 
 
+def linear_penalty_path(spark: SparkSession, d: str) -> DataFrame:
+    """Cross-validated error and features kept of the linear model for each of several penalties; saves the best model."""
+    given = jobs.model_input(_train(spark, d), _score(spark, d), [])
+    products = lp.fold_products(given.encoded.filter(F.col("split") == prep.TRAINING), prep.NUM_FOLDS)
+    given.release()
+    scores = lp.cross_validated_path(products, PENALTIES)
+    best = lp.best_penalty(scores)
+    models = _editions(spark, d, "linear-penalty")
+    out = models.begin()
+    jobs.chain(given.prepared, lp.spark_model(best.fit)).write().overwrite().save(f"{out}/model")
+    models.finish(out)
+    return spark.createDataFrame([(s.penalty, s.mean_rmse, s.features, s is best) for s in scores],
+                                 "penalty double, mean_rmse double, features int, best boolean")
+
+
 # Tuned runs ---------------------------------------------------------------
 
 def linear_job(spark: SparkSession, d: str) -> DataFrame:
@@ -538,6 +574,12 @@ def prediction_drift_report(spark: SparkSession, d: str) -> DataFrame:
     return dist.prediction_drift(materialize(delivered), materialize(training))
 
 
+def delivered_claims_backtest(spark: SparkSession, d: str, preset: str = mdl.LINEAR) -> DataFrame:
+    """Five error metrics of a tuned model per export date of the delivered labeled claims, to see when it ages."""
+    model = jobs.with_unknown_codes(PipelineModel.load(runs.tuned_run(spark, d, preset).model))
+    return ev.errors_by_export(model, cf.parsed_lines(_files(spark, d)))
+
+
 def category_drift_report(spark: SparkSession, d: str) -> DataFrame:
     """Shares of every retained categorical value per export date of the delivered files and in the labeled table."""
     train = _train(spark, d)
