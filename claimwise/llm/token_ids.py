@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 600_000  # words; the rest are mostly rare, and a change of language starts anew
+REMEMBERED = 1_000_000
 _RUNS = re.compile(r"[ \n]*[^ \n]+|[ \n]+\Z")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
@@ -42,7 +42,6 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.words = words
         self.known: dict[str, bytes] = {}
-        self.missed = 0
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -52,16 +51,13 @@ class WordTokenizer:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             pass
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         new = list({word for word in words if word not in self.known})
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)  # ids only, no character offsets
         fresh = {word: np.array(one.ids, dtype="<u4").tobytes() for word, one in zip(new, found)}
         if len(words) == 1:  # a whole text or a single word: not worth remembering when long
             return fresh[words[0]]
-        if len(self.known) > REMEMBERED:
-            self.missed += len(new)
-            if self.missed < 8 * REMEMBERED:
-                return b"".join([fresh[word] if word in fresh else self.known[word] for word in words])
-            self.known, self.missed = {word: self.known[word] for word in words if word in self.known}, 0
         self.known.update(fresh)
         return b"".join(map(self.known.__getitem__, words))
 
