@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.llm.staging import staged
-from claimwise.llm.token_ids import word_tokenizer
+from claimwise.llm.token_ids import REMEMBERED, word_tokenizer
 
 END = np.array([0], dtype="<u4").tobytes()
 
@@ -118,13 +118,13 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int
     return reduce_by_dominance(left, capacity) + best_fit(left, capacity)
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, remembered: int = REMEMBERED) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's ids, cut where they exceed a sequence.
 
     Only the first piece of a longer document may be shorter than a sequence.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(tokenizer, True).encode
+        encode = word_tokenizer(tokenizer, True, remembered).encode
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for k, text in enumerate(batch.column("text")):
@@ -148,15 +148,17 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFra
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048,
+                   remembered: int = REMEMBERED) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for every piece of every row.
 
     A null or empty text is its end mark alone. Rows with the same or no id are
-    packed like any others. An empty table gives no pieces.
+    packed like any others. An empty table gives no pieces. Each Python worker
+    keeps the ids of at most ``remembered`` words.
     """
     spark = documents.sparkSession
     groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = staged(token_pieces(documents, tokenizer, capacity), "token-pieces")
+    pieces = staged(token_pieces(documents, tokenizer, capacity, remembered), "token-pieces")
     # Pieces of one length are numbered in groups, so a frequent length is not one task's work.
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     sizes = pieces.groupBy("length", "group").count()

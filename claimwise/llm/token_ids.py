@@ -35,12 +35,12 @@ def bare_words(text: str) -> list[str]:
 class WordTokenizer:
     """Encodes texts with a tokenizer file, remembering the ids of words as little-endian 32-bit bytes."""
 
-    def __init__(self, path: str, words: Callable[[str], list[str]]):
+    def __init__(self, path: str, words: Callable[[str], list[str]], remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = words
+        self.words, self.remembered = words, remembered
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
@@ -51,7 +51,7 @@ class WordTokenizer:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             pass
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         new = list({word for word in words if word not in self.known})
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)  # ids only, no character offsets
@@ -63,6 +63,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=4)
-def word_tokenizer(path: str, keeps_space: bool) -> WordTokenizer:
-    """One tokenizer per Python process and file."""
-    return WordTokenizer(path, spaced_words if keeps_space else bare_words)
+def word_tokenizer(path: str, keeps_space: bool, remembered: int = REMEMBERED) -> WordTokenizer:
+    """One tokenizer per Python process and file; a million remembered words take about 250 MB."""
+    return WordTokenizer(path, spaced_words if keeps_space else bare_words, remembered)
