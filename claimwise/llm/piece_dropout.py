@@ -1,81 +1,256 @@
-"""SentencePiece segmentation with merges dropped at random, repeatably.
+"""SentencePiece segmentation with merges dropped by a keyed hash.
 
 Byte-pair merges are applied in order of rank from an agenda. Whenever a
-candidate merge comes up, a draw of its own decides whether it is skipped for
-good, so every occurrence of a word can be cut differently. The draws of a
-document are seeded by the key, its id and its text: the same key always gives
-the same ids, wherever the document is processed, and every segmentation
-decodes to the text it came from. Characters the vocabulary lacks become byte
+candidate merge comes up, a hash of the key, the document, the word's place in
+it, the merge and its place in the word decides whether it is skipped for good.
+So every occurrence of a word can be cut differently, while the same key always
+gives the same ids, wherever the document is processed. Every segmentation
+decodes to the text it came from; characters the vocabulary lacks become byte
 pieces.
+
+Which merges come up depends only on the word and on the merges skipped before.
+The encoder therefore remembers, for each word and list of skips, the merges
+that follow, and draws for many occurrences at once: an occurrence without a
+skip is done, the others go on with the merges that follow their first skip.
 """
 
 from __future__ import annotations
 
+import heapq
+import re
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from array import array
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import blake2b
-from typing import TYPE_CHECKING
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-if TYPE_CHECKING:
-    from sentencepiece import SentencePieceProcessor
+from claimwise.llm.text_blocks import combine
 
 SPACE = "▁"
+# Stands for a space mark that the text itself holds. No valid text has this code point, so it never merges.
+OWN_MARK = "\ud800"
+LONGEST_REMEMBERED = 40
+REMEMBERED = 500_000
+NEVER = 1 << 24
+WORDS_AT_ONCE = 1 << 17
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+
+@dataclass
+class Cuts:
+    """Ways of cutting words: each has the ids it ends in and the merges that come up after its last skip."""
+
+    plain: dict[str, int] = field(default_factory=dict)
+    after_skip: dict[tuple[int, int], int] = field(default_factory=dict)
+    words: list[str] = field(default_factory=list)
+    skips: list[tuple[int, ...]] = field(default_factory=list)
+    ids: list[bytes] = field(default_factory=list)
+    first: array = field(default_factory=lambda: array("q", [0]))
+    merges: array = field(default_factory=lambda: array("Q"))
+
+    def add(self, word: str, skips: tuple[int, ...], ids: bytes, merges: list[int]) -> int:
+        self.words.append(word)
+        self.skips.append(skips)
+        self.ids.append(ids)
+        self.merges.extend(merges)
+        self.first.append(len(self.merges))
+        return len(self.ids) - 1
 
 
 @dataclass
 class DropoutEncoder:
     """Vocabulary and settings of one way to encode; a drop share of 0 gives the plain segmentation."""
 
-    model: SentencePieceProcessor
-    names: list[str]
+    pieces: dict[str, bytes]
+    ranks: dict[str, int]
+    shown: list[str]
     byte_first: int
     drop: float
     key: int
+    cuts: Cuts = field(default_factory=Cuts)
 
     @classmethod
     def load(cls, path: str, drop: float, key: int) -> DropoutEncoder:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        names = [model.id_to_piece(k) for k in range(model.get_piece_size())]
-        byte_first = next((k for k in range(len(names)) if model.is_byte(k)), -1)
-        return cls(model, names, byte_first, drop, key)
+        every = range(model.get_piece_size())
+        byte_first = next((k for k in every if model.is_byte(k)), None)
+        if byte_first is None:
+            raise ValueError(f"{path} has no byte pieces, so it cannot encode every text")
+        usable = [k for k in every if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
+        names = {k: model.id_to_piece(k) for k in usable}
+        # Merges come in order of score; equal scores in order of id.
+        order = sorted(usable, key=lambda k: (-model.get_score(k), k))
+        return cls({name: k.to_bytes(4, "little") for k, name in names.items()}, {names[k]: rank for rank, k in enumerate(order)},
+                   [names.get(k, "").replace(SPACE, " ") for k in every], byte_first, drop, key)
 
-    def encode(self, text: str | None, name: object = None) -> bytes:
-        """Ids of the whole text as little-endian 32-bit values; none for a null or empty text.
+    def cut(self, word: str, skip: Callable[[int], bool]) -> tuple[list[str], list[int]]:
+        """Merge the word's characters from the agenda, but for the candidates that ``skip`` drops.
+
+        A candidate is a number made of its place in the word and its rank.
+        Returns the parts and the merges made since the last skip.
+        """
+        if len(word) > LONGEST_REMEMBERED:
+            return self._cut_long(word, skip)
+        rank, parts, made = self.ranks.get, list(word), []
+        places = list(range(len(parts)))
+        ranks = [rank(left + right, NEVER) for left, right in pairwise(parts)]
+        while ranks and (best := min(ranks)) < NEVER:
+            k = ranks.index(best)
+            merge = places[k] << 24 | best
+            if skip(merge):
+                made.clear()
+                ranks[k] = NEVER
+                continue
+            made.append(merge)
+            parts[k] += parts[k + 1]
+            del parts[k + 1], places[k + 1], ranks[k]
+            if k:
+                ranks[k - 1] = rank(parts[k - 1] + parts[k], NEVER)
+            if k < len(ranks):
+                ranks[k] = rank(parts[k] + parts[k + 1], NEVER)
+        return parts, made
+
+    def _cut_long(self, word: str, skip: Callable[[int], bool]) -> tuple[list[str], list[int]]:
+        """The same with a heap, whose time grows little faster than the word."""
+        parts: list[str | None] = list(word)
+        after, before = [*range(1, len(parts)), -1], list(range(-1, len(parts) - 1))
+        agenda: list[tuple[int, int, str]] = []
+        made: list[int] = []
+
+        def propose(left: int, right: int) -> None:
+            if left >= 0 and right >= 0:
+                merged = parts[left] + parts[right]
+                rank = self.ranks.get(merged)
+                if rank is not None:
+                    heapq.heappush(agenda, (rank, left, merged))
+
+        for k in range(len(parts) - 1):
+            propose(k, k + 1)
+        while agenda:
+            rank, left, merged = heapq.heappop(agenda)
+            right = after[left] if parts[left] is not None else -1
+            if right < 0 or parts[left] + parts[right] != merged:
+                continue  # one of the two has been merged with another part meanwhile
+            if skip(left << 24 | rank):
+                made.clear()
+                continue
+            made.append(left << 24 | rank)
+            parts[left], parts[right] = merged, None
+            after[left] = after[right]
+            if after[right] >= 0:
+                before[after[right]] = left
+            propose(before[left], left)
+            propose(left, after[left])
+        return [part for part in parts if part is not None], made
 
-        Equal texts of different ``name`` get draws of their own.
+    def _ids(self, parts: list[str]) -> bytes:
+        try:
+            return b"".join(map(self.pieces.__getitem__, parts))
+        except KeyError:  # a character without a piece
+            return b"".join(self.pieces.get(part) or self._byte_ids(SPACE if part == OWN_MARK else part) for part in parts)
+
+    def _byte_ids(self, text: str) -> bytes:
+        return (np.frombuffer(text.encode(), np.uint8) + np.uint32(self.byte_first)).astype("<u4").tobytes()
+
+    def _remember(self, word: str, skips: tuple[int, ...]) -> int:
+        """The number of a new way to cut a word, with these candidates skipped."""
+        parts, made = self.cut(word, skips.__contains__)
+        return self.cuts.add(word, skips, self._ids(parts), made)
+
+    def _after_skip(self, way: int, step: int) -> int:
+        """How a word goes on when a merge of the way it was cut so far is skipped."""
+        found = self.cuts.after_skip.get((way, step))
+        if found is None:
+            found = self._remember(self.cuts.words[way], (*self.cuts.skips[way], self.cuts.merges[step]))
+            self.cuts.after_skip[way, step] = found
+        return found
+
+    def _skipped(self, places: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """Whether each merge is dropped at its occurrence; the share ``drop`` of all are."""
+        return combine(places, merges) >> np.uint64(11) < np.uint64(int(self.drop * 2 ** 53))
+
+    def _draw(self, places: np.ndarray, ways: np.ndarray) -> np.ndarray:
+        """The way each occurrence is cut after all its draws, from the plain one."""
+        ways, busy = ways.copy(), np.arange(len(ways))
+        while len(busy):
+            first = np.frombuffer(self.cuts.first, np.int64)
+            begins, counts = first[ways[busy]], first[ways[busy] + 1] - first[ways[busy]]
+            del first  # an array cannot grow while numpy looks at it
+            ends = np.cumsum(counts)
+            at = np.arange(counts.sum()) + np.repeat(begins - (ends - counts), counts)
+            merges = np.frombuffer(self.cuts.merges or array("Q", [0]), np.uint64)[at]
+            dropped = np.flatnonzero(self._skipped(np.repeat(places[busy], counts), merges))
+            owner, earliest = np.unique(np.searchsorted(ends, dropped, side="right"), return_index=True)
+            busy, steps = busy[owner], at[dropped[earliest]]
+            ways[busy] = [self._after_skip(way, step) for way, step in zip(ways[busy].tolist(), steps.tolist())]
+        return ways
+
+    def _word_ids(self, words: list[str], places: np.ndarray) -> list[bytes]:
+        if len(self.cuts.ids) > REMEMBERED:
+            self.cuts = Cuts()
+        plain = self.cuts.plain
+        short = [word if len(word) <= LONGEST_REMEMBERED else "" for word in words]
+        for word in set(short).difference(plain):
+            plain[word] = self._remember(word, ())
+        ways = np.array([plain[word] for word in short], dtype=np.int64)
+        if self.drop:
+            ways = self._draw(places, ways)
+        out = [self.cuts.ids[way] for way in ways.tolist()]
+        for k in np.flatnonzero(ways == plain.get("", -1)).tolist():
+            out[k] = self._ids(self.cut(words[k], self._draws_at(places[k:k + 1]))[0])
+        return out
+
+    def _draws_at(self, place: np.ndarray) -> Callable[[int], bool]:
+        """The draws of one occurrence, for words too long to remember."""
+        return lambda merge: bool(self.drop) and bool(self._skipped(place, np.array([merge], np.uint64))[0])
+
+    def encode_all(self, texts: list[str | None], names: list) -> Iterator[bytes]:
+        """Ids of whole texts as little-endian 32-bit values; none for a null or empty text.
+
+        Equal texts of different ``names`` get draws of their own.
         """
-        if not text:
-            return b""
-        if not self.drop:
-            return np.array(self.model.encode(text), dtype="<u4").tobytes()
-        from sentencepiece import set_random_generator_seed
-
-        seed = int.from_bytes(blake2b(f"{self.key} {name} {text}".encode(), digest_size=8).digest(), "little")
-        set_random_generator_seed(seed % (2**32 - 1))  # the largest value would mean a seed from the system
-        # The library encodes a list in a new thread, and a thread's draws begin at the seed.
-        ids, = self.model.encode([text], enable_sampling=True, alpha=self.drop, nbest_size=-1, num_threads=1)
-        return np.array(ids, dtype="<u4").tobytes()
+        words: list[str] = []
+        places: list[np.ndarray] = []
+        ends: list[int] = []
+
+        def flush() -> Iterator[bytes]:
+            every = np.concatenate(places)
+            ids = [one for k in range(0, len(words), WORDS_AT_ONCE)
+                   for one in self._word_ids(words[k:k + WORDS_AT_ONCE], every[k:k + WORDS_AT_ONCE])]
+            yield from (b"".join(ids[begin:end]) for begin, end in zip([0, *ends], ends))
+            for held in (words, places, ends):
+                held.clear()
+
+        for text, name in zip(texts, names, strict=True):
+            found = _WORD.findall(SPACE + text.replace(SPACE, OWN_MARK).replace(" ", SPACE)) if text else []
+            seed = blake2b(f"{self.key} {name} {text}".encode(), digest_size=8).digest()
+            places.append(combine(np.repeat(np.frombuffer(seed, "<u8"), len(found)), np.arange(len(found), dtype=np.uint64)))
+            words += found
+            ends.append(len(words))
+            if len(words) >= WORDS_AT_ONCE:
+                yield from flush()
+        if ends:
+            yield from flush()
+
+    def encode(self, text: str | None, name: object = None) -> bytes:
+        """``encode_all`` for one text."""
+        return next(self.encode_all([text], [name]))
 
     def decode(self, ids: bytes) -> str:
         """The text that the ids stand for."""
-        out, waiting = [], bytearray()
-        for k in np.frombuffer(ids, dtype="<u4").tolist():
-            if self.byte_first <= k < self.byte_first + 256:
-                waiting.append(k - self.byte_first)
-                continue
-            if waiting:
-                out.append(waiting.decode())
-                waiting.clear()
-            out.append(self.names[k])
-        return ("".join(out) + waiting.decode())[1:].replace(SPACE, " ")
+        numbers = np.frombuffer(ids, dtype="<u4").astype(np.int64)
+        single = (numbers >= self.byte_first) & (numbers < self.byte_first + 256)
+        edges = [0, *(np.flatnonzero(single[1:] != single[:-1]) + 1).tolist(), len(numbers)]
+        return "".join((numbers[a:b] - self.byte_first).astype(np.uint8).tobytes().decode() if a < b and single[a]
+                       else "".join(map(self.shown.__getitem__, numbers[a:b].tolist())) for a, b in zip(edges, edges[1:]))[1:]
 
 
 @lru_cache(maxsize=4)
@@ -87,13 +262,13 @@ def dropout_encoder(path: str, drop: float, key: int) -> DropoutEncoder:
 def encode_pieces(documents: DataFrame, model: str, drop: float = 0.1, key: int = 1) -> DataFrame:
     """``doc_id, n_tokens, ids_crc32, ids, lossless`` of every row; ``lossless`` tells whether decoding gives the text.
 
-    A text that itself holds the vocabulary's space mark decodes with a space there.
+    Null and empty texts have no ids.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = dropout_encoder(model, drop, key)
         for batch in batches:
             texts = [text.as_py() or "" for text in batch.column("text")]
-            ids = [encoder.encode(text, name) for text, name in zip(texts, batch.column("doc_id").to_pylist())]
+            ids = list(encoder.encode_all(texts, batch.column("doc_id").to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(one) // 4 for one in ids], pa.int64()),
                  pa.array([zlib.crc32(one) for one in ids], pa.int64()),
