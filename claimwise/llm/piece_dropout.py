@@ -8,23 +8,18 @@ gives the same ids, wherever the document is processed. Every segmentation
 decodes to the text it came from; characters the vocabulary lacks become byte
 pieces.
 
-Which merges come up depends only on the word and on the merges skipped before.
-The encoder therefore remembers, for each word and list of skips, the merges
-that follow, and draws for many occurrences at once: an occurrence without a
-skip is done, the others go on with the merges that follow their first skip.
+Words of one length are merged together: each has a column of candidates, whose
+smallest is next on its agenda. Very long words have an agenda of their own.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
 import zlib
-from array import array
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from hashlib import blake2b
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,47 +28,38 @@ from pyspark.sql import DataFrame
 from claimwise.llm.text_blocks import combine
 
 SPACE = "▁"
-# Stands for a space mark that the text itself holds. No valid text has this code point, so it never merges.
-OWN_MARK = "\ud800"
-LONGEST_REMEMBERED = 40
-REMEMBERED = 500_000
-NEVER = 1 << 24
-WORDS_AT_ONCE = 1 << 17
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+PLACE_BITS = 6
+LONGEST_TOGETHER = 1 << PLACE_BITS
+CHARACTERS_AT_ONCE = 1 << 20
+MERGED = -1
+NEVER = np.int32(2**31 - 1)
 
 
 @dataclass
-class Cuts:
-    """Ways of cutting words: each has the ids it ends in and the merges that come up after its last skip."""
-
-    plain: dict[str, int] = field(default_factory=dict)
-    after_skip: dict[tuple[int, int], int] = field(default_factory=dict)
-    words: list[str] = field(default_factory=list)
-    skips: list[tuple[int, ...]] = field(default_factory=list)
-    ids: list[bytes] = field(default_factory=list)
-    first: array = field(default_factory=lambda: array("q", [0]))
-    merges: array = field(default_factory=lambda: array("Q"))
-
-    def add(self, word: str, skips: tuple[int, ...], ids: bytes, merges: list[int]) -> int:
-        self.words.append(word)
-        self.skips.append(skips)
-        self.ids.append(ids)
-        self.merges.extend(merges)
-        self.first.append(len(self.merges))
-        return len(self.ids) - 1
+class Words:
+    """Characters of many texts as linked parts; the last slot stands for whatever lies outside a word."""
+
+    parts: np.ndarray
+    after: np.ndarray
+    before: np.ndarray
 
 
 @dataclass
 class DropoutEncoder:
-    """Vocabulary and settings of one way to encode; a drop share of 0 gives the plain segmentation."""
+    """Vocabulary and settings of one way to encode; a drop share of 0 gives the plain segmentation.
+
+    Parts are numbered by the rank of the merge that makes them. ``pairs`` holds
+    each two parts that can merge, as one sorted number, and ``merges`` what they become.
+    """
 
-    pieces: dict[str, bytes]
-    ranks: dict[str, int]
+    characters: np.ndarray
+    piece_ids: np.ndarray
+    pairs: np.ndarray
+    merges: np.ndarray
     shown: list[str]
     byte_first: int
     drop: float
     key: int
-    cuts: Cuts = field(default_factory=Cuts)
 
     @classmethod
     def load(cls, path: str, drop: float, key: int) -> DropoutEncoder:
@@ -87,158 +73,167 @@ class DropoutEncoder:
         usable = [k for k in every if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
         names = {k: model.id_to_piece(k) for k in usable}
         # Merges come in order of score; equal scores in order of id.
-        order = sorted(usable, key=lambda k: (-model.get_score(k), k))
-        return cls({name: k.to_bytes(4, "little") for k, name in names.items()}, {names[k]: rank for rank, k in enumerate(order)},
+        usable.sort(key=lambda k: (-model.get_score(k), k))
+        parts = {names[k]: rank for rank, k in enumerate(usable)}
+        for character in sorted(set("".join(parts))):
+            parts.setdefault(character, len(parts))
+        size = len(parts) + 1  # the last number is for characters that no piece has
+        characters = np.full(0x110000, size - 1, np.int32)
+        for name, part in parts.items():
+            if len(name) == 1 and name != SPACE:
+                characters[ord(name)] = part
+        characters[ord(" ")] = parts.get(SPACE, size - 1)  # a space mark of the text itself never merges
+        joined = sorted((parts[name[:k]] * size + parts[name[k:]], parts[name]) for name in names.values()
+                        for k in range(1, len(name)) if name[:k] in parts and name[k:] in parts)
+        pairs, merges = np.array(joined, np.int64).reshape(-1, 2).T
+        return cls(characters, np.array(usable + [-1] * (size - len(usable)), np.int64), pairs.copy(), merges.astype(np.int32),
                    [names.get(k, "").replace(SPACE, " ") for k in every], byte_first, drop, key)
 
-    def cut(self, word: str, skip: Callable[[int], bool]) -> tuple[list[str], list[int]]:
-        """Merge the word's characters from the agenda, but for the candidates that ``skip`` drops.
-
-        A candidate is a number made of its place in the word and its rank.
-        Returns the parts and the merges made since the last skip.
-        """
-        if len(word) > LONGEST_REMEMBERED:
-            return self._cut_long(word, skip)
-        rank, parts, made = self.ranks.get, list(word), []
-        places = list(range(len(parts)))
-        ranks = [rank(left + right, NEVER) for left, right in pairwise(parts)]
-        while ranks and (best := min(ranks)) < NEVER:
-            k = ranks.index(best)
-            merge = places[k] << 24 | best
-            if skip(merge):
-                made.clear()
-                ranks[k] = NEVER
-                continue
-            made.append(merge)
-            parts[k] += parts[k + 1]
-            del parts[k + 1], places[k + 1], ranks[k]
-            if k:
-                ranks[k - 1] = rank(parts[k - 1] + parts[k], NEVER)
-            if k < len(ranks):
-                ranks[k] = rank(parts[k] + parts[k + 1], NEVER)
-        return parts, made
-
-    def _cut_long(self, word: str, skip: Callable[[int], bool]) -> tuple[list[str], list[int]]:
-        """The same with a heap, whose time grows little faster than the word."""
-        parts: list[str | None] = list(word)
-        after, before = [*range(1, len(parts)), -1], list(range(-1, len(parts) - 1))
-        agenda: list[tuple[int, int, str]] = []
-        made: list[int] = []
+    def _candidates(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The merges of neighbouring parts as rank and place in one number, ``NEVER`` where there is none."""
+        wanted = left.astype(np.int64) * len(self.piece_ids) + right
+        found = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == wanted, self.merges[found] << PLACE_BITS | place, NEVER)
+
+    def _skipped(self, words: np.ndarray, place: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """Whether each merge is dropped in its word; the share ``drop`` of all are."""
+        merge = place.astype(np.uint64) << np.uint64(32) | rank.astype(np.uint64)
+        return combine(words, merge) >> np.uint64(11) < np.uint64(int(self.drop * 2**53))
+
+    def _merge_together(self, text: Words, begins: np.ndarray, length: int, words: np.ndarray) -> None:
+        """Merge the parts of many words of one length; ``words`` holds a hash of each occurrence."""
+        parts, after, before = text.parts, text.after, text.before
+        at = begins + np.arange(length)[:, None]
+        agenda = self._candidates(parts[at], parts[after[at]], np.arange(length, dtype=np.int32)[:, None])
+        while True:
+            best = agenda.min(axis=0)
+            going = best < NEVER
+            if not going.all():
+                agenda, begins, words, best = agenda[:, going], begins[going], words[going], best[going]
+            if not len(best):
+                return
+            place, rank, column = best & (LONGEST_TOGETHER - 1), best >> PLACE_BITS, np.arange(len(best))
+            agenda[place, column] = NEVER
+            first = begins
+            if self.drop:
+                column = np.flatnonzero(~self._skipped(words, place, rank))
+                place, rank, first = place[column], rank[column], begins[column]
+            left = first + place
+            right, earlier = after[left], before[left]
+            beyond = after[right]
+            parts[left], parts[right] = rank, MERGED
+            after[left], before[beyond] = beyond, left
+            agenda[right - first, column] = NEVER
+            agenda[place, column] = self._candidates(rank, parts[beyond], place)
+            # What lies before the word counts as its last place, which has no merge either.
+            back = np.minimum(earlier - first, length - 1).astype(np.int32)
+            agenda[back, column] = self._candidates(parts[earlier], rank, back)
+
+    def _merge_long(self, text: Words, begin: int, length: int, word: np.ndarray) -> None:
+        """The same for one word with a heap, whose time grows little faster than the word."""
+        parts = text.parts[begin:begin + length].tolist()
+        after, before = [*range(1, length), -1], list(range(-1, length - 1))
+        pairs, size = self._pair_ranks, len(self.piece_ids)
+        agenda: list[tuple[int, int, int]] = []
 
         def propose(left: int, right: int) -> None:
             if left >= 0 and right >= 0:
-                merged = parts[left] + parts[right]
-                rank = self.ranks.get(merged)
-                if rank is not None:
-                    heapq.heappush(agenda, (rank, left, merged))
+                pair = parts[left] * size + parts[right]
+                if pair in pairs:
+                    heapq.heappush(agenda, (pairs[pair], left, pair))
 
-        for k in range(len(parts) - 1):
+        for k in range(length - 1):
             propose(k, k + 1)
         while agenda:
-            rank, left, merged = heapq.heappop(agenda)
-            right = after[left] if parts[left] is not None else -1
-            if right < 0 or parts[left] + parts[right] != merged:
+            rank, left, pair = heapq.heappop(agenda)
+            right = after[left]
+            if parts[left] == MERGED or right < 0 or parts[left] * size + parts[right] != pair:
                 continue  # one of the two has been merged with another part meanwhile
-            if skip(left << 24 | rank):
-                made.clear()
+            if self.drop and self._skipped(word, np.array([left]), np.array([rank]))[0]:
                 continue
-            made.append(left << 24 | rank)
-            parts[left], parts[right] = merged, None
+            parts[left], parts[right] = rank, MERGED
             after[left] = after[right]
             if after[right] >= 0:
                 before[after[right]] = left
             propose(before[left], left)
             propose(left, after[left])
-        return [part for part in parts if part is not None], made
-
-    def _ids(self, parts: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.pieces.__getitem__, parts))
-        except KeyError:  # a character without a piece
-            return b"".join(self.pieces.get(part) or self._byte_ids(SPACE if part == OWN_MARK else part) for part in parts)
-
-    def _byte_ids(self, text: str) -> bytes:
-        return (np.frombuffer(text.encode(), np.uint8) + np.uint32(self.byte_first)).astype("<u4").tobytes()
-
-    def _remember(self, word: str, skips: tuple[int, ...]) -> int:
-        """The number of a new way to cut a word, with these candidates skipped."""
-        parts, made = self.cut(word, skips.__contains__)
-        return self.cuts.add(word, skips, self._ids(parts), made)
-
-    def _after_skip(self, way: int, step: int) -> int:
-        """How a word goes on when a merge of the way it was cut so far is skipped."""
-        found = self.cuts.after_skip.get((way, step))
-        if found is None:
-            found = self._remember(self.cuts.words[way], (*self.cuts.skips[way], self.cuts.merges[step]))
-            self.cuts.after_skip[way, step] = found
-        return found
-
-    def _skipped(self, places: np.ndarray, merges: np.ndarray) -> np.ndarray:
-        """Whether each merge is dropped at its occurrence; the share ``drop`` of all are."""
-        return combine(places, merges) >> np.uint64(11) < np.uint64(int(self.drop * 2 ** 53))
-
-    def _draw(self, places: np.ndarray, ways: np.ndarray) -> np.ndarray:
-        """The way each occurrence is cut after all its draws, from the plain one."""
-        ways, busy = ways.copy(), np.arange(len(ways))
-        while len(busy):
-            first = np.frombuffer(self.cuts.first, np.int64)
-            begins, counts = first[ways[busy]], first[ways[busy] + 1] - first[ways[busy]]
-            del first  # an array cannot grow while numpy looks at it
-            ends = np.cumsum(counts)
-            at = np.arange(counts.sum()) + np.repeat(begins - (ends - counts), counts)
-            merges = np.frombuffer(self.cuts.merges or array("Q", [0]), np.uint64)[at]
-            dropped = np.flatnonzero(self._skipped(np.repeat(places[busy], counts), merges))
-            owner, earliest = np.unique(np.searchsorted(ends, dropped, side="right"), return_index=True)
-            busy, steps = busy[owner], at[dropped[earliest]]
-            ways[busy] = [self._after_skip(way, step) for way, step in zip(ways[busy].tolist(), steps.tolist())]
-        return ways
-
-    def _word_ids(self, words: list[str], places: np.ndarray) -> list[bytes]:
-        if len(self.cuts.ids) > REMEMBERED:
-            self.cuts = Cuts()
-        plain = self.cuts.plain
-        short = [word if len(word) <= LONGEST_REMEMBERED else "" for word in words]
-        for word in set(short).difference(plain):
-            plain[word] = self._remember(word, ())
-        ways = np.array([plain[word] for word in short], dtype=np.int64)
-        if self.drop:
-            ways = self._draw(places, ways)
-        out = [self.cuts.ids[way] for way in ways.tolist()]
-        for k in np.flatnonzero(ways == plain.get("", -1)).tolist():
-            out[k] = self._ids(self.cut(words[k], self._draws_at(places[k:k + 1]))[0])
-        return out
-
-    def _draws_at(self, place: np.ndarray) -> Callable[[int], bool]:
-        """The draws of one occurrence, for words too long to remember."""
-        return lambda merge: bool(self.drop) and bool(self._skipped(place, np.array([merge], np.uint64))[0])
-
-    def encode_all(self, texts: list[str | None], names: list) -> Iterator[bytes]:
+        text.parts[begin:begin + length] = parts
+
+    @cached_property
+    def _pair_ranks(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.merges.tolist()))
+
+    def _encode_block(self, texts: list[str], seeds: list[bytes]) -> Iterator[bytes]:
+        codes = np.frombuffer("".join(f" {text}" for text in texts).encode("utf-32-le"), "<u4")
+        bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        # A word begins with its spaces.
+        space = codes == ord(" ")
+        begin = space.copy()
+        begin[1:] &= ~space[:-1]
+        begin[bounds[:-1]] = True
+        begins = np.flatnonzero(begin)
+        lengths = np.diff(begins, append=len(codes))
+
+        outside = len(codes)
+        text = Words(np.append(self.characters[codes], np.int32(len(self.piece_ids) - 1)),
+                     np.arange(1, outside + 2), np.arange(-1, outside))
+        text.after[begins + lengths - 1] = text.before[begins] = text.after[outside] = outside
+
+        first_word = np.searchsorted(begins, bounds)
+        counts = np.diff(first_word)
+        words = combine(np.repeat(np.frombuffer(b"".join(seeds), "<u8"), counts),
+                        (np.arange(len(begins)) - np.repeat(first_word[:-1], counts)).astype(np.uint64))
+        order = np.argsort(lengths, kind="stable")
+        edges = np.flatnonzero(np.diff(lengths[order], prepend=0, append=0))
+        for chosen in (order[a:b] for a, b in zip(edges, edges[1:])):
+            length = int(lengths[chosen[0]])
+            if length > LONGEST_TOGETHER:
+                for k in chosen.tolist():
+                    self._merge_long(text, int(begins[k]), length, words[k:k + 1])
+            elif length > 1:
+                self._merge_together(text, begins[chosen], length, words[chosen])
+        yield from self._piece_ids_of(text.parts[:-1], codes, bounds)
+
+    def _piece_ids_of(self, parts: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
+        """The ids of each text's parts, with a byte piece for each byte of a character without a piece."""
+        left = np.flatnonzero(parts != MERGED)
+        ids = self.piece_ids[parts[left]]
+        lacking = ids < 0
+        unknown = codes[left[lacking]]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[lacking] += (unknown > 0x7F).astype(np.int64) + (unknown > 0x7FF) + (unknown > 0xFFFF)
+        out = np.repeat(ids, sizes)
+        out[out < 0] = np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8) + np.int64(self.byte_first)
+        ends = np.append(0, np.cumsum(sizes))[np.searchsorted(left, bounds)].tolist()
+        out = out.astype("<u4")
+        yield from (out[a:b].tobytes() for a, b in zip(ends, ends[1:]))
+
+    def encode_all(self, texts: list[str | None], names: Iterable) -> Iterator[bytes]:
         """Ids of whole texts as little-endian 32-bit values; none for a null or empty text.
 
         Equal texts of different ``names`` get draws of their own.
         """
-        words: list[str] = []
-        places: list[np.ndarray] = []
-        ends: list[int] = []
+        block: list[str] = []
+        seeds: list[bytes] = []
+        empty: list[bool] = []
+        size = 0
 
         def flush() -> Iterator[bytes]:
-            every = np.concatenate(places)
-            ids = [one for k in range(0, len(words), WORDS_AT_ONCE)
-                   for one in self._word_ids(words[k:k + WORDS_AT_ONCE], every[k:k + WORDS_AT_ONCE])]
-            yield from (b"".join(ids[begin:end]) for begin, end in zip([0, *ends], ends))
-            for held in (words, places, ends):
+            ids = self._encode_block(block, seeds) if block else iter(())
+            yield from (b"" if nothing else next(ids) for nothing in empty)
+            for held in (block, seeds, empty):
                 held.clear()
 
         for text, name in zip(texts, names, strict=True):
-            found = _WORD.findall(SPACE + text.replace(SPACE, OWN_MARK).replace(" ", SPACE)) if text else []
-            seed = blake2b(f"{self.key} {name} {text}".encode(), digest_size=8).digest()
-            places.append(combine(np.repeat(np.frombuffer(seed, "<u8"), len(found)), np.arange(len(found), dtype=np.uint64)))
-            words += found
-            ends.append(len(words))
-            if len(words) >= WORDS_AT_ONCE:
+            empty.append(not text)
+            if text:
+                block.append(text)
+                seeds.append(blake2b(f"{self.key} {name} {text}".encode(), digest_size=8).digest())
+                size += len(text)
+            if size >= CHARACTERS_AT_ONCE:
                 yield from flush()
-        if ends:
-            yield from flush()
+                size = 0
+        yield from flush()
 
     def encode(self, text: str | None, name: object = None) -> bytes:
         """``encode_all`` for one text."""
