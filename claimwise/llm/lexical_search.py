@@ -129,19 +129,22 @@ class DocumentTree:
 
     def search(self, item: Item, found: Best) -> None:
         """Add the documents that belong to the item's best."""
-        waiting = [(1, 0)]
+        waiting = self._promising([0], item, found)
         while waiting:
             bound, node = waiting.pop()
             if bound < found.needed():
                 continue
             if below := self.children[node]:
-                times = self.most[np.ix_(below, item.terms)].astype(np.int64)
-                bounds = saturated(times, self.least_damping[below][:, None]) @ item.weights
-                # The best branch is popped first.
-                waiting += sorted((int(b), child) for b, child in zip(bounds, below) if b >= found.needed())
+                waiting += self._promising(below, item, found)
             else:
                 found.add(*self._scores(*self.ranges[node], item))
 
+    def _promising(self, nodes: list[int], item: Item, found: Best) -> list[tuple[int, int]]:
+        """The nodes that may hold one of the item's best, after the highest score possible below each; the best is last."""
+        times = self.most[np.ix_(nodes, item.terms)].astype(np.int64)
+        bounds = saturated(times, self.least_damping[nodes][:, None]) @ item.weights
+        return sorted((int(bound), node) for bound, node in zip(bounds, nodes) if bound >= found.needed())
+
     def _scores(self, first: int, end: int, item: Item) -> tuple[np.ndarray, np.ndarray]:
         vectors = self.vectors
         begin = vectors.bounds[first]

@@ -59,6 +59,16 @@ def test_rankings_equal_brute_force(spark, monkeypatch, block_terms):
     assert Counter(tuple(row) for row in found) == _expected(documents, items, 10)
 
 
+def test_documents_of_every_tree_are_ranked(spark, monkeypatch):
+    """One task holds several trees, and the later ones hold better documents than the first."""
+    monkeypatch.setattr(lexical_search, "TREE_DOCUMENTS", 50)
+    documents = [(k, "alpha " * (1 + k // 50) + "beta " * (k % 7), None, None) for k in range(400)]
+    items = [(1, "alpha"), (2, "alpha beta")]
+    found = search_documents(spark.createDataFrame(documents, DOCUMENTS).coalesce(1),
+                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert Counter(tuple(row) for row in found) == _expected(documents, items, 10)
+
+
 @pytest.mark.parametrize("leaf, cells", [(1, 1 << 24), (5, 1 << 24), (5, 400), (64, 1 << 24)])
 def test_every_shape_of_tree_finds_the_best(monkeypatch, leaf, cells):
     monkeypatch.setattr(lexical_search, "LEAF_DOCUMENTS", leaf)
