@@ -106,6 +106,23 @@ def test_branches_below_the_best_are_left_out():
     assert best.ids.tolist() == list(range(3, 503, 50)) and all(end <= 1000 for _, end in visited) and len(visited) < 5
 
 
+def test_a_second_tree_is_left_out_only_when_it_holds_nothing_better():
+    """Ten good documents from one tree do not hide better ones of the next; worse ones cost no visit."""
+    def tree(first, times):
+        return lexical_search.DocumentTree(lexical_search.Vectors(
+            np.arange(first, first + 20), np.full(20, 100), np.arange(21), np.zeros(20, np.int64), np.full(20, times)), 1)
+
+    item = lexical_search.Item(np.array([0]), np.array([1000]), np.array([0]))
+    best = lexical_search.Best(10)
+    for first, times in ((0, 2), (100, 5)):
+        tree(first, times).search(item, best)
+    assert best.ids.tolist() == list(range(100, 110))
+    poor = tree(200, 1)
+    poor._scores = None  # a visit would call it
+    poor.search(item, best)
+    assert best.ids.tolist() == list(range(100, 110))
+
+
 @pytest.mark.parametrize("documents, items", [([], [(1, "a")]), ([(1, "a", None, None)], [])])
 def test_empty_tables(spark, documents, items):
     assert search_documents(spark.createDataFrame(documents, DOCUMENTS),
