@@ -3,8 +3,11 @@
 Each pair holds a document labelled good and one labelled poor. The chance
 that the good one is preferred is the logistic function of the difference of
 their scores, so only feature differences enter the loss. Scores are then
-placed on a 0 to 1 scale on which documents above a quantile of the learning
-sample's scores, its share of poor documents, pass.
+placed on a 0 to 1 scale on which documents above a quantile of all labelled
+documents' scores, their share of poor ones, pass.
+
+Every labelled document is learned from. They are dealt into shares of bounded
+size, each share is fitted in a task of its own, and the fits are averaged.
 
 Null and empty texts are scored like any other, from features that are all
 zero; repeated rows get equal scores.
@@ -18,11 +21,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimwise.llm.labelled import labelled_sample
+from claimwise.llm.labelled import labelled_measures
 from claimwise.llm.text_statistics import RATIOS, text_counts, text_ratios
 
 PASS_SCORE = 0.7
+RANK_ACCURACY = 100_000  # the cut is exact up to this many documents, then off by one in so many
 _FEATURES = 2 * len(RATIOS)
 
 
@@ -40,9 +45,12 @@ class QualityRanking:
     cut: float
     steepness: float
 
+    def standard(self, rows: np.ndarray) -> np.ndarray:
+        return np.clip((rows - self.centre) / self.spread, -8, 8)
+
     def strength(self, rows: np.ndarray) -> np.ndarray:
         """Bradley-Terry strength: a linear function of standardised features."""
-        return np.clip((rows - self.centre) / self.spread, -8, 8) @ self.weights
+        return self.standard(rows) @ self.weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Strengths on a 0 to 1 scale whose ``PASS_SCORE`` lies at the learned cut."""
@@ -66,34 +74,54 @@ def fit_pairs(good: np.ndarray, poor: np.ndarray, pairs: int = 40_000, steps: in
     return weights
 
 
+def _shares(rows: int, rarer: int, share_rows: int) -> int:
+    """How many shares to fit: none much larger than ``share_rows``, unless the rarer label would be missing from some."""
+    return max(1, min(-(-rows // share_rows), rarer // 50))
+
+
 def fit_quality_ranking(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
-                        max_rows: int = 8000) -> QualityRanking:
-    """Learn from at most ``max_rows`` labelled documents that meet ``usable``.
+                        share_rows: int = 8000) -> QualityRanking:
+    """Learn from all labelled documents that meet ``usable``, about ``share_rows`` of them in a task.
 
     When only one label occurs there is no pair to learn from and every
     document gets the same passing score.
     """
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array(list(rows), pa.list_(pa.float64()))], ["label", "row"])
-
-    sample = labelled_sample(documents, labels, "quality", max_rows, usable).select("label", "text")
-    table = sample.mapInArrow(measured, "label int, row array<double>").toArrow()
-    label = table["label"].to_numpy()
-    rows = np.array(table["row"].to_pylist(), dtype=np.float64).reshape(len(label), _FEATURES)
-    order = np.lexsort((*rows.T, label))  # the same fit whatever order the rows arrive in
-    label, rows = label[order], rows[order]
-    if len(set(label.tolist())) < 2:
+    rows = labelled_measures(documents, labels, "quality", features, usable)
+    column = [F.col("row")[k] for k in range(_FEATURES)]
+    count, good, *moments = rows.agg(F.count("*"), F.count_if(F.col("label") == 1), *map(F.avg, column),
+                                     *map(F.stddev_pop, column)).first()
+    poor = count - good
+    if not good or not poor:
         return QualityRanking(np.zeros(_FEATURES), np.ones(_FEATURES), np.zeros(_FEATURES), 0.0, 1.0)
-    centre, spread = rows.mean(axis=0), rows.std(axis=0)
+    # Rounded, as the last digits of a sum depend on the order in which rows arrive.
+    centre, spread = np.array([float(f"{value:.9g}") for value in moments]).reshape(2, -1)
     model = QualityRanking(centre, np.where(spread > 1e-9, spread, 1.0), np.zeros(_FEATURES), 0.0, 1.0)
-    standard = np.clip((rows - model.centre) / model.spread, -8, 8)
-    model.weights = fit_pairs(standard[label == 1], standard[label == 0])
-    strength = np.sort(standard @ model.weights)
-    first_passing = min(int((label == 0).sum()), len(strength) - 1)
-    model.cut = float((strength[first_passing - 1] + strength[first_passing]) / 2)
+
+    def fitted(share: pa.Table) -> pa.Table:
+        label = share["label"].to_numpy()
+        standard = model.standard(np.stack(share["row"].to_numpy()))
+        order = np.lexsort((*standard.T, label))  # the same fit whatever order the rows arrive in
+        label, standard = label[order], standard[order]
+        both = len(set(label.tolist())) == 2
+        weights = [fit_pairs(standard[label == 1], standard[label == 0])] if both else []
+        return pa.table({"n": pa.array([len(label)] * both, pa.int64()), "weights": pa.array(weights, pa.list_(pa.float64()))})
+
+    shares = _shares(count, min(good, poor), share_rows)
+    fits = (rows.groupBy(F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(shares)).alias("share"))
+            .applyInArrow(fitted, "n long, weights array<double>").collect())
+    fits.sort()
+    model.weights = np.average([fit["weights"] for fit in fits], axis=0, weights=[fit["n"] for fit in fits])
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                strength = model.strength(np.stack(batch.column("row").to_numpy(zero_copy_only=False)))
+                yield pa.RecordBatch.from_arrays([pa.array(strength)], ["strength"])
+
+    first_passing = min(poor, count - 1)
+    around = F.array(*(F.lit((first_passing + half) / count) for half in (-0.5, 0.5)))
+    model.cut = float(np.mean(rows.select("row").mapInArrow(placed, "strength double").agg(
+        F.percentile_approx("strength", around, RANK_ACCURACY)).first()[0]))
     return model
 
 

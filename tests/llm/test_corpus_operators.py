@@ -1,5 +1,6 @@
 """Small cases of the corpus operators, odd rows included."""
 
+import math
 import os
 import random
 import zlib
@@ -239,6 +240,24 @@ def test_classifiers_on_held_out_rows(labelled):
     assert np.mean([kept[k] == truth[k]["quality"] for k in held]) > 0.95
 
 
+@pytest.fixture(scope="module")
+def many_labelled(spark):
+    # Made-up texts, of which some shout; more of them than one task learns from.
+    rng, documents = random.Random(12), []
+    for k in range(13_000):
+        words = ["".join(rng.choice("aeioubcdlmnrst") for _ in range(rng.randint(2, 8))) for _ in range(rng.randint(11, 25))]
+        documents.append((k, " ".join(w.upper() + "!" if k % 5 == 0 else w for w in words), int(k % 5 > 0)))
+    table = spark.createDataFrame(documents, "doc_id long, text string, quality int").cache()
+    return table.select("doc_id", "text"), table.select("doc_id", "quality")
+
+
+def test_quality_is_learned_from_every_labelled_document(many_labelled):
+    documents, labels = many_labelled
+    scores = score_quality(documents, fit_quality_ranking(documents, labels)).join(labels, "doc_id")
+    low, right = scores.agg(F.count_if(F.expr("score < 0.7")), F.avg(((F.col("score") >= 0.7) == (F.col("quality") == 1)).cast("int"))).first()
+    assert low == 2600 and right > 0.99  # as many as all poor documents
+
+
 def test_long_clean_documents_are_not_toxic(spark, labelled):
     documents, labels = labelled
     # Made-up long texts, harmless but for words that look somewhat like the invented insult.
