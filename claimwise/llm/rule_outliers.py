@@ -18,12 +18,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimwise.llm.labelled import labelled_sample
+from claimwise.llm.labelled import labelled_measures
 from claimwise.llm.text_statistics import COUNTS, RATIOS, text_counts, text_ratios
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+TREES, TREE_ROWS = 150, 256
+RANK_ACCURACY = 100_000  # the cut is exact up to this many documents, then off by one in so many
 REPORTED = COUNTS[:5]
 JUDGED = [RATIOS.index(name) for name in
           ("word_length", "symbols", "duplicate_lines", "upper_case", "marks", "distinct_words")]
@@ -61,7 +64,7 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.feature) / self.scale)
 
 
-def grow_forest(rows: np.ndarray, trees: int = 150, sample: int = 256, margin: float = 0.5,
+def grow_forest(rows: np.ndarray, trees: int = TREES, sample: int = TREE_ROWS, margin: float = 0.5,
                 seed: int = 5) -> IsolationForest:
     """Grow trees on random subsamples, each split at a random value of a random feature.
 
@@ -100,31 +103,37 @@ def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
             | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]))
 
 
-def fit_outlier_model(documents: DataFrame, labels: DataFrame, max_rows: int = 6000,
-                      kept_share: float = 0.998) -> IsolationForest:
+def _judged_or_failed(texts: pa.Array) -> np.ndarray:
+    """The statistics that the forest judges, after a 1 for texts that the fixed rules reject."""
+    counts = text_counts(texts)
+    return np.column_stack([base_failed(counts), text_ratios(counts)[:, JUDGED]])
+
+
+def fit_outlier_model(documents: DataFrame, labels: DataFrame, kept_share: float = 0.998) -> IsolationForest:
     """Grow the forest on labelled good documents and calibrate its cut on them.
 
-    At most ``max_rows`` labelled documents are learned from. Half of the good
-    ones grow the trees; the cut is the score that keeps ``kept_share`` of the
-    other half. Without good labelled documents every score passes.
+    Half of all good ones are there to grow the trees. An isolation tree takes
+    ``TREE_ROWS`` of them by definition, so the driver gets no more than all
+    trees take together. The cut is the score that keeps ``kept_share`` of the
+    whole other half. Without good labelled documents every score passes.
     """
-    schema = "label int, " + ", ".join(f"{name} long" for name in COUNTS)
+    good = (labelled_measures(documents, labels, "quality", _judged_or_failed).where("label = 1 and row[0] = 0")
+            .select(F.xxhash64(F.lit(11), "doc_id").alias("place"), F.slice("row", 2, len(JUDGED)).alias("row")))
+    growing = F.col("place") % 2 == 0
+    drawn = good.where(growing).orderBy("place", "row").limit(TREES * TREE_ROWS).select("row").collect()
+    if len(drawn) < 2:
+        return grow_forest(np.zeros((4, len(JUDGED))), trees=1)
+    forest = grow_forest(np.array([row["row"] for row in drawn]))
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = text_counts(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, counts.values())],
-                                             ["label", *counts])
-
-    sample = labelled_sample(documents, labels, "quality", max_rows).select("label", "text")
-    table = sample.mapInArrow(measured, schema).toArrow().sort_by([(name, "ascending") for name in COUNTS])
-    counts = {name: table[name].to_numpy() for name in COUNTS}
-    good = (table["label"].to_numpy() == 1) & ~base_failed(counts)
-    rows = text_ratios(counts)[good][:, JUDGED]
-    if len(rows) < 4:
-        return grow_forest(np.zeros((4, len(JUDGED))), trees=1)
-    forest = grow_forest(rows[::2])
-    forest.cut = float(np.quantile(forest.score(rows[1::2]), kept_share))
+            if batch.num_rows:
+                rows = np.stack(batch.column("row").to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays([pa.array(forest.score(rows))], ["anomaly"])
+
+    cut = (good.where(~growing).select("row").mapInArrow(scored, "anomaly double")
+           .agg(F.percentile_approx("anomaly", kept_share, RANK_ACCURACY)).first()[0])
+    forest.cut = 1.0 if cut is None else float(cut)
     return forest
 
 

@@ -258,6 +258,15 @@ def test_quality_is_learned_from_every_labelled_document(many_labelled):
     assert low == 2600 and right > 0.99  # as many as all poor documents
 
 
+def test_outlier_cut_keeps_its_share_of_every_good_document(many_labelled):
+    documents, labels = many_labelled
+    model = fit_outlier_model(documents, labels)
+    judged = (judge_documents(documents, model).join(labels, "doc_id")
+              .where((F.col("quality") == 1) & ~F.col("base_failed") & (F.xxhash64(F.lit(11), "doc_id") % 2 != 0)))
+    count, kept = judged.agg(F.count("*"), F.count_if(F.col("kept"))).first()
+    assert count > 5000 and kept == math.ceil(0.998 * count)
+
+
 def test_long_clean_documents_are_not_toxic(spark, labelled):
     documents, labels = labelled
     # Made-up long texts, harmless but for words that look somewhat like the invented insult.
