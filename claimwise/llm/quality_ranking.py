@@ -59,11 +59,20 @@ class QualityRanking:
         return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
 
 
+def _dealt(rows: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """``count`` rows in random order, each as often as any other, give or take once."""
+    return rows[np.concatenate([rng.permutation(len(rows)) for _ in range(-(-count // len(rows)))])[:count]]
+
+
 def fit_pairs(good: np.ndarray, poor: np.ndarray, pairs: int = 40_000, steps: int = 400,
               penalty: float = 1e-3, seed: int = 3) -> np.ndarray:
-    """Weights that minimise the logistic loss over random (good, poor) pairs."""
+    """Weights that minimise the logistic loss over random (good, poor) pairs.
+
+    Every row is in a pair; there are more than ``pairs`` if that takes more.
+    """
     rng = np.random.default_rng(seed)
-    differences = good[rng.integers(len(good), size=pairs)] - poor[rng.integers(len(poor), size=pairs)]
+    pairs = max(pairs, len(good), len(poor))
+    differences = _dealt(good, pairs, rng) - _dealt(poor, pairs, rng)
     weights, velocity = np.zeros(good.shape[1]), np.zeros(good.shape[1])
     rate = 4 / max(np.mean(np.sum(differences ** 2, axis=1)), 1e-9)
     for _ in range(steps):

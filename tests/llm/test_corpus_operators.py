@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from claimwise.llm import piece_dropout, token_files, token_ids, toxicity, vector_search
 from claimwise.llm.packing import pack_documents, plan_sequences
 from claimwise.llm.page_text import main_text
-from claimwise.llm.quality_ranking import fit_quality_ranking, score_quality
+from claimwise.llm.quality_ranking import fit_pairs, fit_quality_ranking, score_quality
 from claimwise.llm.repeated_lines import drop_repeated_lines
 from claimwise.llm.rule_outliers import fit_outlier_model, judge_documents
 from claimwise.llm.text_statistics import text_counts
@@ -258,6 +258,12 @@ def test_quality_is_learned_from_every_labelled_document(many_labelled):
     assert low == 2600 and right > 0.99  # as many as all poor documents
 
 
+def test_every_document_is_in_a_pair():
+    own = np.eye(30)  # a feature for each document
+    assert (fit_pairs(own, np.zeros((1, 30)), pairs=10) > 0).all()
+    assert (fit_pairs(np.zeros((1, 30)), own, pairs=10) < 0).all()
+
+
 def test_outlier_cut_keeps_its_share_of_every_good_document(many_labelled):
     documents, labels = many_labelled
     model = fit_outlier_model(documents, labels)
