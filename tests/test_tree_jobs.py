@@ -95,7 +95,13 @@ def test_a_rerun_replaces_what_a_stopped_run_left(spark, tiny, small_presets, mo
 
 
 def test_partitions_follow_the_table_alone(spark):
-    assert [jobs.input_partitions(spark, rows) for rows in (1, 5_000, 33_000, 10**7, 10**10)] == [1, 1, 7, 200, 50_000]
+    assert [jobs.input_partitions(spark, rows) for rows in (1, 5_000, 33_000, 10**7, 10**10)] == [1, 1, 1, 100, 50_000]
+
+
+def test_histograms_of_four_tasks_fit_an_executor():
+    """Each task holds its histograms up to three times while they are merged."""
+    for name in ("gbt", "random_forest"):
+        assert 4 * 3 * mdl.preset(name).estimator().getMaxMemoryInMB() <= 4 * 1024
 
 
 FOREST = """
