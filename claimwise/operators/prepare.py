@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimwise.functions.columns import any_missing, hashed_bucket, hashed_unit
+from claimwise.functions.columns import hashed_bucket, hashed_unit
 from claimwise.sources.tables import SchemaError
 from claimwise.spec import FeatureSpec
 
@@ -61,8 +61,8 @@ class RowCounts(NamedTuple):
 
 
 def row_counts(df: DataFrame) -> RowCounts:
-    """All rows and the complete ones, in one pass."""
-    return RowCounts(*df.agg(F.count(F.lit(1)), F.count_if(~any_missing(df, df.columns))).first())
+    """All rows and the complete ones; counting all rows reads no column."""
+    return RowCounts(df.count(), drop_incomplete(df).count())
 
 
 def with_label(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
