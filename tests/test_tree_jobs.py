@@ -95,7 +95,8 @@ def test_a_rerun_replaces_what_a_stopped_run_left(spark, tiny, small_presets, mo
 
 
 def test_partitions_follow_the_table_alone(spark):
-    assert [jobs.input_partitions(spark, rows) for rows in (1, 5_000, 33_000, 10**7, 10**10)] == [1, 1, 1, 100, 50_000]
+    assert [jobs.input_partitions(spark, rows) for rows in (1, 5_000, 33_000, 10**7, 10**10)] == [1, 1, 4, 100, 50_000]
+    assert jobs.input_partitions(spark, 331_320) == 4
 
 
 def test_histograms_of_four_tasks_fit_an_executor():
