@@ -1,9 +1,10 @@
 """Hashing the words and lines of many texts at once with numpy.
 
-Texts arrive as Arrow string arrays. Their bytes are handled in blocks of a
-few megabytes, so memory stays bounded whatever the batch holds; only a text
-that is itself longer than a block makes a larger one. White space is
-space, tab, line feed, vertical tab, form feed and carriage return.
+Texts arrive as Arrow string arrays. Their bytes are handled in blocks of half
+a megabyte, so memory stays bounded whatever the batch holds; only a text that
+is itself longer than a block makes a larger one. Intermediate arrays take about
+40 times a block, in every Python worker at once; larger blocks are not faster.
+White space is space, tab, line feed, vertical tab, form feed and carriage return.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -58,7 +58,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Workers that served the other stages stay alive, so they remember fewer words than packing alone would.
     """
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), remembered=250_000)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), remembered=100_000)
 
 
 STAGES = [
