@@ -31,16 +31,22 @@ def category_counts(labeled: DataFrame, scoring: DataFrame | None, columns: list
     """(column, value, train_rows, score_rows): occurrences of each value in each table.
 
     Both tables are stacked with a source flag and counted in a single
-    aggregation; repeats count, nulls are not values.
+    aggregation; repeats count, nulls are not values. A cell carries its
+    column's position, and only the counts get the name.
     """
-    parts = [stacked_values(labeled, columns).withColumn("_train", F.lit(1)).withColumn("_score", F.lit(0))]
+    def cells(df: DataFrame, train: int) -> DataFrame:
+        values = F.array(*(F.col(c).cast("string") for c in columns)).cast("array<string>")
+        return (df.select(F.posexplode(values).alias("position", "value"))
+                .filter(F.col("value").isNotNull()).withColumn("_train", F.lit(train)))
+
+    stacked = cells(labeled, 1)
     if scoring is not None:
-        parts.append(stacked_values(scoring, columns).withColumn("_train", F.lit(0)).withColumn("_score", F.lit(1)))
-    stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return (stacked.filter(F.col("value").isNotNull())
-            .groupBy("column", "value")
-            .agg(F.sum("_train").cast("bigint").alias("train_rows"),
-                 F.sum("_score").cast("bigint").alias("score_rows")))
+        stacked = stacked.unionByName(cells(scoring, 0))
+    counts = stacked.groupBy("position", "value").agg(F.sum("_train").cast("bigint").alias("train_rows"),
+                                                      F.count(F.lit(1)).alias("rows"))
+    names = F.array(*map(F.lit, columns)).cast("array<string>")
+    return counts.select(F.get(names, F.col("position")).alias("column"), "value", "train_rows",
+                         (F.col("rows") - F.col("train_rows")).alias("score_rows"))
 
 
 def vocabulary_from_counts(counts: DataFrame, count_col: str = "count") -> DataFrame:
