@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from claimwise.llm.staging import staged
 from claimwise.session import fresh_workspace
 
+# Lines of all runs that share a bucket. Few lines make few files, as a file costs more than what it holds then.
+LINES_PER_BUCKET = 500_000
 BLANKS = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -48,7 +50,9 @@ class LineRuns:
 
     def _write(self, rows: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
-        (rows.repartition(self.buckets, "h1", "h2").write.option("path", fresh_workspace(self.spark, "line-run"))
+        # No more tasks than buckets write, so a run is a few large files however finely its rows are dealt.
+        (rows.repartition(self.buckets, "h1", "h2").coalesce(self.buckets)
+         .write.option("path", fresh_workspace(self.spark, "line-run"))
          .bucketBy(self.buckets, "h1", "h2").sortBy("h1", "h2").saveAsTable(name))
         self.tables.append(name)
         return name
@@ -105,7 +109,7 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, batches: int
     numbered = _with_part(documents.select(F.col("doc_id").cast("long"), "text"), batches)
     own = staged(_lines(numbered, min_chars).groupBy("part", "h1", "h2")
                  .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "batch-lines")
-    runs = LineRuns(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    runs = LineRuns(spark, own.count() // LINES_PER_BUCKET + 1)
     repeats = []
     for part in range(batches):
         batch = own.where(F.col("part") == part)

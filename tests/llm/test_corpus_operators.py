@@ -3,7 +3,9 @@
 import math
 import os
 import random
+import tempfile
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimwise.llm import piece_dropout, token_files, token_ids, toxicity, vector_search
+from claimwise.llm import piece_dropout, repeated_lines, token_files, token_ids, toxicity, vector_search
 from claimwise.llm.packing import pack_documents, plan_sequences
 from claimwise.llm.page_text import main_text
 from claimwise.llm.quality_ranking import fit_pairs, fit_quality_ranking, score_quality
@@ -42,6 +44,19 @@ def test_repeated_lines_stay_only_in_the_first_document(spark):
                      4: (1, 0, ""), None: (1, 0, "a shared line here")}
 
 
+def test_few_lines_make_few_files(spark, monkeypatch, scratch):
+    monkeypatch.setattr(repeated_lines, "fresh_workspace", lambda _, name: tempfile.mkdtemp(dir=scratch) + f"/{name}")
+    documents = spark.range(400).selectExpr("id as doc_id", "concat('a line of its own ', id, '\\nshared by all') as text")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert drop_repeated_lines(documents).where("n_dropped = 1").count() == 399
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    runs = [len(list(run.glob("*.parquet"))) for run in Path(scratch).glob("*/line-run")]
+    assert len(runs) == 5 and max(runs) == 1
+
+
 def test_plans_hold_every_piece_once():
     for seed in range(100):
         rng = random.Random(seed)
