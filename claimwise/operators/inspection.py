@@ -7,6 +7,7 @@ that they can be joined, ranked and written like any other result.
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,8 @@ from claimwise.session import materialize
 
 # Rows among which values change places; a window of this size is sorted in one task.
 SCRAMBLED_TOGETHER = 50_000
+# Rows whose predictions one task makes anew, each once for every feature.
+PREDICTED_TOGETHER = 5_000
 
 IMPORTANCE = T.StructType([
     T.StructField("feature", T.StringType()),
@@ -72,6 +75,25 @@ def _replaced(features: Column, others: Column, at: Column) -> Column:
                     F.slice(features, at + 2, F.size(features)))
 
 
+def _growth_of_linear(regressor, moved: DataFrame) -> DataFrame:
+    """(position, growth): what a linear model adds for a feature is its coefficient times the value, whatever the others are."""
+    weights = F.array(*[F.lit(float(weight)) for weight in regressor.coefficients.toArray()])
+    step = F.zip_with("features", "other", lambda own, other: F.when(own != other, other - own).otherwise(F.lit(0.0)))
+    shifts = moved.select((F.col("label") - F.col("prediction")).alias("error"),
+                          F.posexplode(F.zip_with(step, weights, lambda by, weight: by * weight)).alias("position", "shift"))
+    return shifts.groupBy("position").agg(F.sum(F.col("shift") * (F.col("shift") - 2 * F.col("error"))).alias("growth"))
+
+
+def _growth_by_prediction(regressor, moved: DataFrame, features: int) -> DataFrame:
+    """(position, growth) of any model: each row is predicted again for every feature whose value changes."""
+    error = F.col("label") - F.col("prediction")
+    each = moved.select("features", "other", "label", (error * error).alias("before"),
+                        F.explode(F.sequence(F.lit(0), F.lit(features - 1))).alias("position"))
+    changed = each.where(F.get("features", F.col("position")) != F.get("other", F.col("position"))).select(
+        "position", "label", "before", array_to_vector(_replaced(F.col("features"), F.col("other"), F.col("position"))).alias("features"))
+    return regressor.transform(changed).groupBy("position").agg(F.sum(error * error - F.col("before")).alias("growth"))
+
+
 def permutation_importance(regressor, scored: DataFrame, feature_names: list[str], seed: int) -> DataFrame:
     """(feature, base_rmse, importance, rank): how much the error grows when one feature is scrambled.
 
@@ -83,13 +105,10 @@ def permutation_importance(regressor, scored: DataFrame, feature_names: list[str
     rows = materialize(scored.select("id", vector_to_array("features").alias("features"), "label", "prediction"))
     error = F.col("label") - F.col("prediction")
     count, total = rows.agg(F.count(F.lit(1)), F.sum(error * error)).first()
-    moved = scrambled(rows, "features", seed, count).select(
-        "features", "other", "label", (error * error).alias("before"),
-        F.explode(F.sequence(F.lit(0), F.lit(len(feature_names) - 1))).alias("position"))
-    changed = moved.where(F.get("features", F.col("position")) != F.get("other", F.col("position"))).select(
-        "position", "label", "before", array_to_vector(_replaced(F.col("features"), F.col("other"), F.col("position"))).alias("features"))
-    after = F.col("label") - F.col("prediction")
-    growth = regressor.transform(changed).groupBy("position").agg(F.sum(after * after - F.col("before")).alias("growth"))
+    # Few groups are scrambled, so their rows are dealt anew before the long part of the work.
+    moved = scrambled(rows, "features", seed, count).repartition(count // PREDICTED_TOGETHER + 1, "id", "label")
+    growth = (_growth_of_linear(regressor, moved) if isinstance(regressor, LinearRegressionModel)
+              else _growth_by_prediction(regressor, moved, len(feature_names)))
     named = scored.sparkSession.createDataFrame(list(enumerate(feature_names)), "position int, feature string")
     base, grown = F.lit((total or 0.0) / max(count, 1)), F.coalesce("growth", F.lit(0.0)) / F.lit(max(count, 1))
     found = named.join(growth, "position", "left").select(

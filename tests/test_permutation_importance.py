@@ -1,11 +1,12 @@
 """Scrambled features: every value kept, the same on every partitioning, and 0 for unused ones."""
 
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import functions as F
 
 from claimwise.operators import inspection as ins
@@ -44,6 +45,18 @@ def test_unused_features_have_none_and_partitioning_does_not_matter(rows, monkey
     assert all(found[name].importance == pytest.approx(again[name].importance, rel=1e-9) for name in found)
 
 
+def test_a_linear_model_needs_no_new_predictions(rows, monkeypatch):
+    model = LinearRegression(solver="normal", regParam=0.5).fit(rows)
+    scored = model.transform(rows)
+    names = ["a", "b", "unused", "constant"]
+    # Behind a plain object, the same model is asked for every prediction.
+    asked = {r.feature: r for r in ins.permutation_importance(SimpleNamespace(transform=model.transform), scored, names, 7).collect()}
+    monkeypatch.setattr(LinearRegressionModel, "transform", None)
+    found = {r.feature: r for r in ins.permutation_importance(model, scored, names, 7).collect()}
+    assert all(found[n].importance == pytest.approx(asked[n].importance, rel=1e-9, abs=1e-9) for n in names)
+    assert [found[n].rank for n in names] == [asked[n].rank for n in names]
+
+
 def test_every_value_moves_once(spark):
     rows = spark.createDataFrame([(k % 300, [float(k % 300)]) for k in range(1000)], "id long, features array<double>")
     moved = ins.scrambled(rows, "features", 1, 1000).collect()
